@@ -8,10 +8,12 @@ into arrays also runs in an Arrow UDF, using numpy on whole batches.
 
 from __future__ import annotations
 
+import sys
 import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,10 @@ from pyspark.sql import types as T
 _TWO_32 = 4294967296
 _TWO_31 = 2147483648
 
+# The UDFs below travel to Python workers by value, so executors need only
+# numpy and pyarrow, not this package, on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def lenient_base64(text: Column) -> Column:
     """Decode Base64 the forgiving way a stream decoder does.

@@ -45,7 +45,8 @@ KEY_ROW_COLUMNS = ["source_file", "line_no", "fleet_id", "sn", "op_ms", "event_i
                    "logical_key", "row_key", "bucket", "load_id"]
 
 
-def _keyed_lines(spark: SparkSession, folder: str) -> DataFrame:
+def keyed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-header event line with its manifest columns, keyed or marked with an error."""
     wh = Warehouse.of(spark, folder)
     lines = feeds.with_manifest(wh.input("event_lines"), feeds.manifest_for(wh.input("feed_files"), "event"))
     return keying.key_event_lines(lines)
@@ -59,7 +60,7 @@ def read_event_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Key columns of every event line that keys cleanly, before versions are resolved."""
-    return keying.good_of(_keyed_lines(spark, folder)).select(*KEY_ROW_COLUMNS)
+    return keying.good_of(keyed_lines(spark, folder)).select(*KEY_ROW_COLUMNS)
 
 
 def event_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,7 @@ def latest_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     A grouped aggregate rather than a window, so that copies of one key are
     combined on the map side before the shuffle.
     """
-    rows = keying.good_of(_keyed_lines(spark, folder))
+    rows = keying.good_of(keyed_lines(spark, folder))
     winner = F.max(F.struct("load_id", *schemas.EVENT_VERSION_ORDER)).alias("w")
     agg = rows.groupBy("row_key").agg(F.count(F.lit(1)).alias("versions"), winner)
     return agg.select("row_key", F.col("w.load_id").alias("load_id"), "versions",
@@ -175,7 +176,7 @@ def daily_event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def overwritten_event_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that arrived more than once: occurrences, distinct versions, loads and the winning load."""
-    rows = keying.good_of(_keyed_lines(spark, folder))
+    rows = keying.good_of(keyed_lines(spark, folder))
     per_version = (rows.groupBy("row_key", *schemas.EVENT_FIELDS, "load_id")
                    .agg(F.count(F.lit(1)).alias("n")))
     agg = per_version.groupBy("row_key").agg(

@@ -56,6 +56,7 @@ class Warehouse:
         self.event_quarantine: str | None = None
         self.series_quarantine: str | None = None
         self.reports: dict[str, loads.LoadReport] = {}
+        self.search_index = None
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Warehouse":
