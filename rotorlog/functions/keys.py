@@ -78,6 +78,11 @@ def iso_millis(text: Column | str) -> Column:
     return F.when(text.rlike(ISO_MILLIS_PATTERN), F.unix_millis(parsed))
 
 
+def utc_day(ms: Column | str) -> Column:
+    """UTC calendar date of epoch milliseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(ms) / 86400000).cast("int"))
+
+
 def reversed_millis(op_ms: Column | str) -> Column:
     """Newest-first operation time: the largest long minus ``op_ms``."""
     return F.lit(LONG_MAX) - _col(op_ms)

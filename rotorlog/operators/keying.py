@@ -33,11 +33,9 @@ def _with_key(df: DataFrame, ident: str, offset: Column, num_salts: int) -> Data
     """Salt, logical key, binary row key and bucket of rows that passed validation."""
     ok = F.col("error").isNull()
     salt = keys.salt_of(keys.java_string_hash(F.concat(F.col("fleet_id"), F.col("sn"))), num_salts)
-    out = df.withColumn("offset", F.when(ok, offset))
-    out = out.withColumn("salt", F.when(ok, salt))
+    out = df.withColumns({"offset": F.when(ok, offset), "salt": F.when(ok, salt)})
     out = out.withColumn("logical_key", F.when(ok, keys.logical_key("fleet_id", "sn", "op_ms", ident, "offset")))
-    out = out.withColumn("row_key", keys.row_key("salt", "logical_key"))
-    return out.withColumn("bucket", keys.bucket_of("salt"))
+    return out.withColumns({"row_key": keys.row_key("salt", "logical_key"), "bucket": keys.bucket_of("salt")})
 
 
 def classify_event_lines(lines_with_manifest: DataFrame, num_salts: int = NUM_SALTS) -> DataFrame:
@@ -49,8 +47,7 @@ def classify_event_lines(lines_with_manifest: DataFrame, num_salts: int = NUM_SA
     separator_in_key.
     """
     parsed = parse_lines(lines_with_manifest, EVENT_FIELDS)
-    parsed = (parsed.withColumn("op_ms", keys.iso_millis("op_time"))
-              .withColumn("event_ms", keys.iso_millis("event_time")))
+    parsed = parsed.withColumns({"op_ms": keys.iso_millis("op_time"), "event_ms": keys.iso_millis("event_time")})
     error = _first_error([
         ("too_few_fields", F.col("n_fields") < len(EVENT_FIELDS)),
         ("bad_op_time", F.col("op_ms").isNull()),
@@ -74,20 +71,23 @@ def decode_payloads(parsed: DataFrame) -> DataFrame:
     stream, else 'short_offsets' when the offsets hold 1 to 3 bytes. On an
     error the byte columns and ``first_offset`` are null.
     """
-    out = parsed
-    for src, dst in (("valid_z64", "valid"), ("offset_z64", "offset"), ("value_z64", "value")):
-        out = out.withColumn(f"_{dst}", codecs.inflate(codecs.lenient_base64(F.col(src))))
+    out = parsed.withColumns({
+        f"_{dst}": codecs.inflate(codecs.lenient_base64(F.col(src)))
+        for src, dst in (("valid_z64", "valid"), ("offset_z64", "offset"), ("value_z64", "value"))
+    })
     bad = F.col("_valid.bad") | F.col("_offset.bad") | F.col("_value.bad")
     off_len = F.length(F.col("_offset.bytes"))
     payload_error = (F.when(bad, F.lit("bad_payload"))
                      .when((off_len >= 1) & (off_len <= 3), F.lit("short_offsets")))
     out = out.withColumn("payload_error", payload_error)
     ok = F.col("payload_error").isNull()
-    out = (out.withColumn("valid_bytes", F.when(ok, F.col("_valid.bytes")))
-           .withColumn("offset_bytes", F.when(ok, F.col("_offset.bytes")))
-           .withColumn("value_bytes", F.when(ok, F.col("_value.bytes")))
-           .withColumn("truncated", F.col("_valid.truncated") | F.col("_offset.truncated") | F.col("_value.truncated"))
-           .withColumn("first_offset", F.when(ok, codecs.first_le_int32(F.col("offset_bytes")))))
+    out = out.withColumns({
+        "valid_bytes": F.when(ok, F.col("_valid.bytes")),
+        "offset_bytes": F.when(ok, F.col("_offset.bytes")),
+        "value_bytes": F.when(ok, F.col("_value.bytes")),
+        "truncated": F.col("_valid.truncated") | F.col("_offset.truncated") | F.col("_value.truncated"),
+    })
+    out = out.withColumn("first_offset", F.when(ok, codecs.first_le_int32(F.col("offset_bytes"))))
     return out.drop("_valid", "_offset", "_value")
 
 
@@ -101,8 +101,8 @@ def classify_series_lines(lines_with_manifest: DataFrame, num_salts: int = NUM_S
     skip decoding.
     """
     parsed = parse_lines(lines_with_manifest, SERIES_FIELDS)
-    for c in ("valid_z64", "offset_z64", "value_z64"):
-        parsed = parsed.withColumn(c, F.when(~F.col("is_header"), F.col(c)))
+    parsed = parsed.withColumns({c: F.when(~F.col("is_header"), F.col(c))
+                                 for c in ("valid_z64", "offset_z64", "value_z64")})
     parsed = decode_payloads(parsed)
     parsed = parsed.withColumn("op_ms", keys.iso_millis("op_time"))
     error = _first_error([

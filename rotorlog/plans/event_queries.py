@@ -15,7 +15,7 @@ from rotorlog import schemas
 from rotorlog.functions import keys
 from rotorlog.operators import keying, scans
 from rotorlog.operators.ordering import with_small_position
-from rotorlog.plans.warehouse import Warehouse
+from rotorlog.plans.warehouse import Warehouse, replay_loads
 from rotorlog.sources import feeds
 
 # The scan the reference scripts run: salts 6 and 7, keys containing "312".
@@ -85,6 +85,12 @@ def load_event_feed(spark: SparkSession, folder: str) -> DataFrame:
     return table.visible().select(*schemas.EVENT_TABLE_COLUMNS)
 
 
+def upsert_event_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every event load batch in turn onto one table and return the final visible rows."""
+    table, _ = replay_loads(Warehouse.of(spark, folder), "event")
+    return table.visible().select(*schemas.EVENT_TABLE_COLUMNS)
+
+
 def latest_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per row key: the winning load, how many versions arrived, and the winner's LDS data.
 
@@ -166,7 +172,7 @@ def entity_event_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events, aircraft and exceedances per fleet, UTC operation day and event type."""
-    rows = event_rows(spark, folder).withColumn("day", F.to_date(F.timestamp_millis("op_ms")))
+    rows = event_rows(spark, folder).withColumn("day", keys.utc_day("op_ms"))
     return rows.groupBy("fleet_id", "day", "event_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("sn").alias("aircraft"),

@@ -78,7 +78,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return q.dropDuplicates(["source_file", "line_no"]).select("source_file", "line_no", "error", "line", "load_id")
 
 
-def _write_quarantine(classified: DataFrame, path: str, batch: str, name: str) -> LoadReport:
+def write_quarantine(classified: DataFrame, path: str, batch: str, name: str) -> LoadReport:
     obs = Observation(f"{name}_{uuid.uuid4().hex}")
     observed = classified.observe(
         obs,
@@ -96,7 +96,7 @@ def _write_quarantine(classified: DataFrame, path: str, batch: str, name: str) -
 
 
 def load_event_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-                     batch: str, num_salts: int = schemas.NUM_SALTS) -> LoadReport:
+                     batch: str, num_salts: int = schemas.NUM_SALTS, known_files: int | None = None) -> LoadReport:
     """Load event landing lines into ``table`` as batch ``batch``.
 
     ``lines`` holds (source_file, line_no, line); ``manifest`` is the file
@@ -104,30 +104,33 @@ def load_event_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, q
     counts lines) and the table write, whose one shuffle on row_key keeps the
     winning version of each key within the batch.
     """
-    classified = keying.classify_event_lines(with_manifest(lines, manifest_for(manifest, "event")), num_salts)
-    report = _write_quarantine(classified, quarantine_path, batch, f"event_load_{batch}")
+    joined = with_manifest(lines, manifest_for(manifest, "event"), known_files=known_files)
+    classified = keying.classify_event_lines(joined, num_salts)
+    report = write_quarantine(classified, quarantine_path, batch, f"event_load_{batch}")
     table.write_batch(keying.good_of(classified), batch)
     return report
 
 
-def _series_classified(lines: DataFrame, manifest: DataFrame, num_salts: int) -> DataFrame:
-    classified = keying.classify_series_lines(with_manifest(lines, manifest_for(manifest, "series")), num_salts)
+def _series_classified(lines: DataFrame, manifest: DataFrame, num_salts: int,
+                       known_files: int | None) -> DataFrame:
+    joined = with_manifest(lines, manifest_for(manifest, "series"), known_files=known_files)
+    classified = keying.classify_series_lines(joined, num_salts)
     keep = ["source_file", "line_no", "load_id", "is_header", "error"] + SERIES_TABLE_SCHEMA.fieldNames()
     # The raw line is only needed for quarantine rows; good rows drop it early.
     return classified.select(*dict.fromkeys(keep), F.when(F.col("error").isNotNull(), F.col("line")).alias("line"))
 
 
 def load_series_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-                      batch: str, num_salts: int = schemas.NUM_SALTS) -> LoadReport:
+                      batch: str, num_salts: int = schemas.NUM_SALTS, known_files: int | None = None) -> LoadReport:
     """Load series landing lines into ``table`` as batch ``batch``.
 
     Inflating payloads is the costly step, so the decoded lines are persisted
     once (memory, spilling to disk) and both the quarantine and the table write
     read them. A lost executor only costs recomputing its own partitions.
     """
-    classified = _series_classified(lines, manifest, num_salts).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _series_classified(lines, manifest, num_salts, known_files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report = _write_quarantine(classified, quarantine_path, batch, f"series_load_{batch}")
+        report = write_quarantine(classified, quarantine_path, batch, f"series_load_{batch}")
         table.write_batch(keying.good_of(classified), batch)
     finally:
         classified.unpersist()
@@ -163,4 +166,5 @@ def apply_load(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarant
     batch_lines = lines.filter(F.col("source_file").isin(files))
     batch_manifest = manifest.filter(F.col("load_id") == load_id)
     loader = load_event_lines if feed == "event" else load_series_lines
-    return loader(batch_lines, batch_manifest, table, quarantine_path, batch_label(load_id), num_salts)
+    return loader(batch_lines, batch_manifest, table, quarantine_path, batch_label(load_id), num_salts,
+                  known_files=len(files))

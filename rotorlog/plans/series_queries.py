@@ -14,7 +14,7 @@ from rotorlog import schemas
 from rotorlog.functions import keys
 from rotorlog.operators import cells, keying, scans, series
 from rotorlog.operators.ordering import with_global_position
-from rotorlog.plans.warehouse import Warehouse
+from rotorlog.plans.warehouse import Warehouse, replay_loads
 from rotorlog.sources import feeds
 
 # The aircraft and window of the series history scan (June 2015).
@@ -69,6 +69,12 @@ def load_series_feed(spark: SparkSession, folder: str) -> DataFrame:
     return table.visible().select(*schemas.SERIES_TABLE_COLUMNS)
 
 
+def upsert_series_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every series load batch in turn onto one table and return the final visible rows."""
+    table, _ = replay_loads(Warehouse.of(spark, folder), "series")
+    return table.visible().select(*schemas.SERIES_TABLE_COLUMNS)
+
+
 def split_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Salt, fleet, serial number, operation time, series id and offset read back from keys alone."""
     only_keys = series_rows(spark, folder).select("row_key")

@@ -113,3 +113,21 @@ class Warehouse:
     def series_rejects(self) -> DataFrame:
         self.series
         return loads.read_quarantine(self.spark, self.series_quarantine)
+
+
+def replay_loads(wh: Warehouse, feed: str) -> tuple[KeyedTable, str]:
+    """Build a new table by applying every load batch of ``feed`` in increasing load_id order.
+
+    Each batch is one run onto the table the earlier runs left, as a
+    scheduled incremental load would apply it. Returns the table and its
+    quarantine folder.
+    """
+    base = wh.fresh_dir(f"{feed}-incremental")
+    make = loads.event_table if feed == "event" else loads.series_table
+    table = make(wh.spark, f"{base}/table")
+    quarantine = f"{base}/quarantine"
+    lines = wh.input("event_lines" if feed == "event" else "series_lines")
+    manifest = wh.input("feed_files")
+    for load_id in loads.load_ids(manifest, feed):
+        loads.apply_load(lines, manifest, table, quarantine, feed, load_id)
+    return table, quarantine

@@ -30,15 +30,17 @@ def manifest_for(manifest: DataFrame, feed: str) -> DataFrame:
 
 
 def with_manifest(lines: DataFrame, manifest: DataFrame,
-                  max_broadcast_files: int = MANIFEST_BROADCAST_MAX_FILES) -> DataFrame:
+                  max_broadcast_files: int = MANIFEST_BROADCAST_MAX_FILES,
+                  known_files: int | None = None) -> DataFrame:
     """Attach fleet_id, load_id and arrived_at of each line's landing file.
 
     The manifest has one row per file, so it is tiny next to the lines. It is
     broadcast only after its row count is checked against a bound; a larger
     manifest is joined by a shuffle on ``source_file`` (with adaptive skew
-    handling for very large files).
+    handling for very large files). ``known_files`` is an upper bound on the
+    manifest's rows when the caller already has one, saving the count.
     """
-    n_files = manifest.count()
+    n_files = known_files if known_files is not None else manifest.count()
     side = F.broadcast(manifest) if n_files <= max_broadcast_files else manifest
     return lines.join(side, "source_file", "inner")
 
@@ -61,12 +63,11 @@ def parse_lines(lines: DataFrame, field_names: list[str]) -> DataFrame:
     (null when the line is too short); later fields are ignored. Keeps every
     input column.
     """
-    fields = split_fields("line")
-    out = lines.withColumn("_fields", fields)
-    out = out.withColumn("n_fields", F.size("_fields")).withColumn("is_header", is_header(F.col("_fields")))
-    for i, name in enumerate(field_names):
-        out = out.withColumn(name, F.get(F.col("_fields"), i))
-    return out.drop("_fields")
+    split = lines.select("*", split_fields("line").alias("_fields"))
+    f = F.col("_fields")
+    cols = [F.size(f).alias("n_fields"), is_header(f).alias("is_header")]
+    cols += [F.get(f, i).alias(name) for i, name in enumerate(field_names)]
+    return split.select(*[c for c in lines.columns], *cols)
 
 
 def read_event_feed(lines: DataFrame, manifest: DataFrame) -> DataFrame:
