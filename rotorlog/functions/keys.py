@@ -14,7 +14,7 @@ stays in whole-stage code generation where Spark allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorlog.schemas import NUM_BUCKETS, NUM_SALTS, SALTS_PER_BUCKET
@@ -31,24 +31,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def java_string_hash(s: Column | str) -> Column:
-    """Signed 32-bit Java ``String.hashCode`` of a string column.
-
-    The string is read as UTF-16 code units (so characters outside the basic
-    plane count as two units, as in Java) and folded with ``h = 31 * h + unit``
-    modulo 2^32 in a long, which never overflows under ANSI mode.
-    """
-    hexed = F.hex(F.encode(_col(s), "UTF-16BE"))
-    n_units = F.length(hexed) / 4
+def _hash_fold(hexed: Column, n_units: Column) -> Column:
     units = F.transform(
         F.sequence(F.lit(0), (n_units - 1).cast("int")),
         lambda i: F.conv(F.substring(hexed, i * 4 + 1, F.lit(4)), 16, 10).cast("long"),
     )
     folded = F.aggregate(units, F.lit(0).cast("long"), lambda h, u: (h * 31 + u) % _TWO_32)
-    folded = F.when(n_units == 0, F.lit(0).cast("long")).otherwise(folded)
+    return F.when(n_units == 0, F.lit(0).cast("long")).otherwise(folded)
+
+
+def utf16_hex(s: Column | str) -> Column:
+    """The string's UTF-16 code units as hex text, four digits per unit."""
+    return F.hex(F.encode(_col(s), "UTF-16BE"))
+
+
+def java_hash_of_utf16_hex(hexed: Column | str) -> Column:
+    """Signed 32-bit Java ``String.hashCode`` from a string's :func:`utf16_hex`.
+
+    Pass a column holding the hex text (not an expression), so that it is
+    computed once per row rather than once per unit. The fold over units is a
+    higher-order function; an unrolled arithmetic form was measured slower,
+    because its generated code grows too large to be compiled well.
+    """
+    hexed = _col(hexed)
+    folded = _hash_fold(hexed, (F.length(hexed) / 4).cast("int"))
     return F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded)
 
 
+def with_java_hash(df: DataFrame, source: Column | str, name: str) -> DataFrame:
+    """Add ``name``: the Java ``String.hashCode`` of ``source`` (UTF-16 units, 31 * h + unit, wrapping).
+
+    Characters outside the basic plane count as two units, as in Java. The
+    fold runs in a long modulo 2^32, so it never overflows under ANSI mode.
+    """
+    tmp = f"_{name}_utf16"
+    return df.withColumn(tmp, utf16_hex(source)).withColumn(name, java_hash_of_utf16_hex(tmp)).drop(tmp)
+
+
 def salt_of(hash_col: Column, num_salts: int = NUM_SALTS) -> Column:
     """``|h rem n|``: the remainder keeps the dividend's sign, then the sign is dropped."""
     if not 1 <= num_salts <= 32767:

@@ -32,8 +32,9 @@ def _first_error(checks: list[tuple[str, Column]]) -> Column:
 def _with_key(df: DataFrame, ident: str, offset: Column, num_salts: int) -> DataFrame:
     """Salt, logical key, binary row key and bucket of rows that passed validation."""
     ok = F.col("error").isNull()
-    salt = keys.salt_of(keys.java_string_hash(F.concat(F.col("fleet_id"), F.col("sn"))), num_salts)
-    out = df.withColumns({"offset": F.when(ok, offset), "salt": F.when(ok, salt)})
+    hashed = keys.with_java_hash(df, F.when(ok, F.concat(F.col("fleet_id"), F.col("sn"))), "_entity_hash")
+    salt = keys.salt_of(F.col("_entity_hash"), num_salts)
+    out = hashed.withColumns({"offset": F.when(ok, offset), "salt": F.when(ok, salt)}).drop("_entity_hash")
     out = out.withColumn("logical_key", F.when(ok, keys.logical_key("fleet_id", "sn", "op_ms", ident, "offset")))
     return out.withColumns({"row_key": keys.row_key("salt", "logical_key"), "bucket": keys.bucket_of("salt")})
 

@@ -59,10 +59,9 @@ def text_salt_keys(spark: SparkSession, folder: str) -> DataFrame:
     The event variant salts by the serial number alone; the series variant by
     fleet and serial number, which is the stored salt.
     """
-    ev = event_rows(spark, folder)
-    ev_salt = keys.salt_of(keys.java_string_hash(F.col("sn")))
+    ev = keys.with_java_hash(event_rows(spark, folder), F.col("sn"), "sn_hash")
     events = ev.select(F.lit("event").alias("table_name"), "row_key",
-                       keys.text_salt_key(ev_salt, F.col("logical_key")).alias("text_key"))
+                       keys.text_salt_key(keys.salt_of(F.col("sn_hash")), F.col("logical_key")).alias("text_key"))
     se = series_rows(spark, folder)
     chunks = se.select(F.lit("series").alias("table_name"), "row_key",
                        keys.text_salt_key(F.col("salt"), F.col("logical_key")).alias("text_key"))

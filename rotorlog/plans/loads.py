@@ -100,14 +100,23 @@ def load_event_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, q
     """Load event landing lines into ``table`` as batch ``batch``.
 
     ``lines`` holds (source_file, line_no, line); ``manifest`` is the file
-    manifest. Two passes read the lines: the quarantine write (which also
-    counts lines) and the table write, whose one shuffle on row_key keeps the
-    winning version of each key within the batch.
+    manifest. The lines are parsed and keyed once and persisted (memory,
+    spilling to disk); the quarantine write (which also counts lines) and the
+    table write, whose one shuffle on row_key keeps the winning version of
+    each key within the batch, both read that. A lost executor only costs
+    recomputing its own partitions.
     """
     joined = with_manifest(lines, manifest_for(manifest, "event"), known_files=known_files)
     classified = keying.classify_event_lines(joined, num_salts)
-    report = write_quarantine(classified, quarantine_path, batch, f"event_load_{batch}")
-    table.write_batch(keying.good_of(classified), batch)
+    keep = ["source_file", "line_no", "is_header", "error"] + EVENT_TABLE_SCHEMA.fieldNames()
+    # The raw line is only needed for quarantine rows; good rows drop it early.
+    slim = classified.select(*dict.fromkeys(keep), F.when(F.col("error").isNotNull(), F.col("line")).alias("line"))
+    slim = slim.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = write_quarantine(slim, quarantine_path, batch, f"event_load_{batch}")
+        table.write_batch(keying.good_of(slim), batch)
+    finally:
+        slim.unpersist()
     return report
 
 

@@ -18,9 +18,15 @@ GOLDEN_HASHES = [
 
 
 def test_java_hash_and_salt(spark):
-    df = spark.createDataFrame([(s,) for s, _, _ in GOLDEN_HASHES], "s string")
-    got = df.select("s", keys.java_string_hash("s").alias("h"), keys.salt_of(keys.java_string_hash("s")).alias("salt"))
-    assert {r.s: (r.h, r.salt) for r in got.collect()} == {s: (h, salt) for s, h, salt in GOLDEN_HASHES}
+    df = spark.createDataFrame([(s,) for s, _, _ in GOLDEN_HASHES] + [("x" * 57,), ("",)], "s string")
+    for _ in range(1):
+        hexed = df.withColumn("hx", keys.utf16_hex("s"))
+        got = hexed.withColumn("h", keys.java_hash_of_utf16_hex("hx")).withColumn("salt", keys.salt_of(F.col("h")))
+        want = {s: (h, salt) for s, h, salt in GOLDEN_HASHES}
+        want["x" * 57] = (keys.java_string_hash_py("x" * 57), keys.salt_py("x" * 57))
+        want[""] = (0, 0)
+        assert {r.s: (r.h, r.salt) for r in got.collect()} == want
+    assert keys.with_java_hash(df, "s", "h").count() == len(GOLDEN_HASHES) + 2
     for s, h, salt in GOLDEN_HASHES:
         assert keys.java_string_hash_py(s) == h
         assert keys.salt_py(s) == salt
