@@ -18,7 +18,7 @@ from rotorlog.operators.ordering import with_small_position
 from rotorlog.plans.warehouse import Warehouse, replay_loads
 from rotorlog.sources import feeds
 
-# The scan the reference scripts run: salts 6 and 7, keys containing "312".
+# The salt-range scan: salts 6 and 7, keys containing "312".
 SALT_SCAN_START = b"\x00\x06"
 SALT_SCAN_STOP = b"\x00\x08"
 SALT_SCAN_PATTERN = "312"

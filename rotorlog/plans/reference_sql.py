@@ -211,14 +211,16 @@ SEARCH_DOCUMENTS = _POSTINGS + """
 , wanted AS (
   SELECT DISTINCT request_id, field, term, mode FROM search_terms
 ), need AS (
-  SELECT request_id, count(*) AS n_wanted, any_value(mode) AS mode FROM wanted GROUP BY request_id
+  SELECT request_id, count(*) FILTER (WHERE mode = 'all') AS n_all, count(*) FILTER (WHERE mode = 'any') AS n_any
+  FROM wanted GROUP BY request_id
 ), hits AS (
-  SELECT w.request_id, p.doc_id, max(p.load_id) AS load_id, count(*) AS n_hit
+  SELECT w.request_id, p.doc_id, max(p.load_id) AS load_id,
+         count(*) FILTER (WHERE w.mode = 'all') AS hit_all, count(*) FILTER (WHERE w.mode = 'any') AS hit_any
   FROM wanted w JOIN postings p ON p.field = w.field AND p.term = w.term
   GROUP BY w.request_id, p.doc_id
 )
 SELECT h.request_id, h.doc_id, h.load_id FROM hits h JOIN need n USING (request_id)
-WHERE (n.mode = 'all' AND h.n_hit = n.n_wanted) OR (n.mode = 'any' AND h.n_hit >= 1)
+WHERE h.hit_all = n.n_all AND (n.n_any = 0 OR h.hit_any >= 1)
 """
 
 SEARCH_THEN_FETCH_LDS = SEARCH_DOCUMENTS.replace(

@@ -1,4 +1,4 @@
-"""Series load, unpack, merge and summaries against a brute-force reference.
+"""Series load, unpack, merge and summaries against brute-force Python.
 
 The test packs made-up samples into feed lines the way recorders do
 (little-endian arrays, zlib, Base64), loads them, and checks every series
