@@ -57,3 +57,12 @@ def test_incremental_load_equals_bulk_load(spark, data_dir):
     extra, missing, _, _ = diff(event_queries.upsert_event_batch(spark, folder), duck(folder),
                                 reference_sql()["upsert_event_batch"])
     assert not extra and not missing
+
+
+def test_incremental_series_load_equals_bulk_load(spark, data_dir):
+    from rotorlog.plans import series_queries
+    folder = os.path.join(data_dir, "sf0.001")
+    incremental = series_queries.upsert_series_batch(spark, folder)
+    bulk = series_queries.load_series_feed(spark, folder)
+    assert incremental.count() == bulk.count() > 0
+    assert incremental.exceptAll(bulk).count() == 0 and bulk.exceptAll(incremental).count() == 0
