@@ -4,10 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotorlog.llm import bpe
+from rotorlog.llm import bpe, fingerprints, language
 from rotorlog.sources.feeds import read_input
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language and score of every document, learned from three quarters of the labelled ones."""
+    docs = read_input(spark, folder, "documents")
+    held_out = language.held_out(4, 2)
+    network = language.train(*language.sample_stretches(docs.filter(~held_out)))
+    found = language.identify_documents(docs, network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, with their likeness to each other and to the next."""
+    docs = read_input(spark, folder, "documents")
+    return fingerprints.fingerprint_documents(docs, max(8, docs.rdd.getNumPartitions()))
+
+
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
     return bpe.digest_documents(read_input(spark, folder, "documents"), bpe.read_tokenizer())
