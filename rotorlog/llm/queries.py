@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rotorlog.llm import bpe, fingerprints, language
+from rotorlog.llm import bpe, fingerprints, language, lines
 from rotorlog.sources.feeds import read_input
 
 
+def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts of every document and a digest of what stays once repeated lines are gone."""
+    kept = lines.deduplicate(read_input(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language and score of every document, learned from three quarters of the labelled ones."""
     docs = read_input(spark, folder, "documents")

@@ -14,9 +14,13 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def lowered(text: bytes) -> bytes:
+    return text.translate(_LOWER)
+
+
 def words_of(text: bytes | None) -> list[bytes]:
     """Lower-cased words of a UTF-8 text; a null text has none."""
-    return text.translate(_LOWER).split() if text else []
+    return lowered(text).split() if text else []
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
