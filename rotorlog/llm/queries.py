@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlog.llm import bpe, fingerprints, language, lines
+from rotorlog.llm import bpe, fingerprints, language, lines, near
 from rotorlog.sources.feeds import read_input
 
 
@@ -15,6 +15,11 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose two-word shingles agree to at least 80 percent."""
+    return near.near_duplicates(read_input(spark, folder, "documents"), width=2, percent=80)
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language and score of every document, learned from three quarters of the labelled ones."""
     docs = read_input(spark, folder, "documents")
