@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlog.llm import bpe, fingerprints, language, lines, near
+from rotorlog.llm import bpe, fingerprints, language, lines, mixing, near, toxicity
 from rotorlog.sources.feeds import read_input
 
 
@@ -38,3 +38,23 @@ def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
     return bpe.digest_documents(read_input(spark, folder, "documents"), bpe.read_tokenizer())
+
+
+def score_toxic_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = (read_input(spark, folder, name) for name in ("documents", "labels"))
+    held_out = language.held_out(5, 0)
+    found = toxicity.score_toxicity(docs, labels, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", F.size("passages").alias("n_passages"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, at 5, 2 and 1 parts in turn."""
+    used = mixing.mix(read_input(spark, folder, "documents"))
+    # Uses of one row share its hash; equal rows fall together and are dealt out again.
+    return (used.groupBy("doc_id", "row_hash", "source", "size", "source_size", "target")
+            .agg(F.sum("taken").alias("together"), F.count_if(F.col("copy") == 0).alias("rows"))
+            .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
+            .select("doc_id", "size", "source_size", "target",
+                    (F.floor(F.col("together") * F.col("row") / F.col("rows"))
+                     - F.floor(F.col("together") * (F.col("row") - 1) / F.col("rows"))).cast("long").alias("taken")))
