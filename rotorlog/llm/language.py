@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotorlog.llm.words import pieces
+
 #: Bytes that the network reads in a row.
 STRETCH = 128
 #: Units per direction.
@@ -207,11 +209,10 @@ def identify_documents(docs: DataFrame, network: Network) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                found = identify(shared.value, part["text"].to_pylist())
-                yield pa.record_batch({"doc_id": part["doc_id"],
-                                       "lang_pred": pa.array([x[0] for x in found], pa.string()),
-                                       "score": pa.array([x[1] for x in found], pa.float64())})
+        for batch in pieces(batches):
+            found = identify(shared.value, batch["text"].to_pylist())
+            yield pa.record_batch({"doc_id": batch["doc_id"],
+                                   "lang_pred": pa.array([x[0] for x in found], pa.string()),
+                                   "score": pa.array([x[1] for x in found], pa.float64())})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")

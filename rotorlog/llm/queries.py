@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlog.llm import bpe, fingerprints, language, lines, mixing, near, toxicity
+from rotorlog.llm import bpe, fingerprints, language, lines, lm, mixing, near, toxicity
 from rotorlog.sources.feeds import read_input
 
 
@@ -58,3 +58,10 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "size", "source_size", "target",
                     (F.floor(F.col("together") * F.col("row") / F.col("rows"))
                      - F.floor(F.col("together") * (F.col("row") - 1) / F.col("rows"))).cast("long").alias("taken")))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model learned from four fifths of them."""
+    held_out = language.held_out(5, 1)
+    found = lm.score_documents(read_input(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

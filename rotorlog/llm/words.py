@@ -7,7 +7,11 @@ bytes apart from all others, so both steps work on bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -43,3 +47,13 @@ def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
         joined = scrambled(joined * _FACTOR + hashes[i:len(hashes) - width + 1 + i])
     joined.sort()
     return joined[np.concatenate([[True], joined[1:] != joined[:-1]])]
+
+
+def pieces(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that work arrays stay small; none is empty."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if end > start:
+                yield batch.slice(start, end - start)
