@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlog.llm import bpe, fingerprints, language, lines, lm, mixing, near, toxicity
+from rotorlog.llm import bpe, fingerprints, language, lines, lm, mixing, near, rans, toxicity
+from rotorlog.llm.storage import new_folder
 from rotorlog.sources.feeds import read_input
 
 
@@ -65,3 +66,10 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     held_out = language.held_out(5, 1)
     found = lm.score_documents(read_input(spark, folder, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, length and checksum of every document's ids, read back from the token files written here."""
+    docs, path = read_input(spark, folder, "documents"), new_folder(spark, "token-files")
+    frequencies = rans.write_documents(docs, bpe.read_tokenizer(), path, max(8, docs.rdd.getNumPartitions()))
+    return rans.read_ids(spark, path, frequencies)
