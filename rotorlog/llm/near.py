@@ -75,8 +75,8 @@ def features(docs: DataFrame, width: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_id binary, bands array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets share at least ``percent`` of their union."""
+def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) with the share of their union that both whole shingle sets hold, and whether that links them."""
     texts = docs.select("doc", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,16 +85,19 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             return shingle_set(word_hashes(words_of(text)), width)
 
         for batch in batches:
-            linked = []
+            shares, linked = [], []
             for one, other in zip(*(batch[c].cast(pa.binary()).to_pylist() for c in ("text_a", "text_b"))):
                 x, y = shingles(one or b""), shingles(other or b"")
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                union = len(x) + len(y) - common
+                shares.append(common / max(union, 1))
+                linked.append(100 * common >= percent * union)
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "share": pa.array(shares, pa.float64()),
+                                   "linked": pa.array(linked, pa.bool_())})
 
     return (pairs.join(texts.withColumnsRenamed({"doc": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"doc": "b", "text": "text_b"}), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, share double, linked boolean"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -114,27 +117,40 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc"), "text")
     rows = saved(features(docs.withColumnRenamed("doc", "doc_id"), width), "shingle-features")
     nodes = saved(rows.filter("set_id is not null").groupBy("set_id")
-                  .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "shingle-sets")
-    spread = nodes.select("node", F.explode("bands").alias("bucket")).distinct()
-    stars = spread.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members")).filter("members > 1")
-    members = saved(spread.join(stars, "bucket").select("bucket", "node", "hub"), "shingle-buckets")
-
-    pairs = members.filter("node > hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = saved(confirmed(pairs, docs, width, percent), "near-links")
-    found = saved(components(links), "near-components")
+                  .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
+                       F.first("n_shingles").alias("size")), "shingle-sets")
+    spread = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    stars = (spread.groupBy("bucket").agg(F.min_by(F.struct("node", "size"), "node").alias("hub"),
+                                          F.count("*").alias("members")).filter("members > 1"))
+    members = saved(spread.join(stars, "bucket")
+                    .select("bucket", "node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")),
+                    "shingle-buckets")
+    # Sets whose sizes differ more can't share enough of their union.
+    fitting = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
+
+    pairs = members.filter("node > hub").filter(fitting).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    met = saved(compared(pairs, docs, width, percent), "near-pairs")
+    found = saved(components(met.filter("linked").select("a", "b")), "near-components")
+    members = saved(members.join(met.select(F.col("a").alias("hub"), F.col("b").alias("node"), "share"), ["hub", "node"], "left")
+                    .select("bucket", "node", "size", F.when(F.col("node") == F.col("hub"), 1.0)
+                            .otherwise(F.col("share")).alias("share")), "shingle-buckets")
+    # One less the share is a metric: two sets can't be closer than their distances from the first hub differ.
+    near_enough = F.coalesce(F.abs(F.col("share") - F.col("hub_share")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     turn = 0
     while True:
         turn += 1
-        placed = (members.select("bucket", "node").join(found, "node", "left")
-                  .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+        placed = (members.join(found, "node", "left")
+                  .select("bucket", "node", "size", "share", F.coalesce("component", "node").alias("component")))
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
         open_members = saved(placed.join(mixed, "bucket", "left_semi"), "open-buckets")
         order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node")
         hubs = (open_members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= HUBS)
-                .select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component")))
+                .select("bucket", F.col("node").alias("hub"), F.col("size").alias("hub_size"),
+                        F.col("share").alias("hub_share"), F.col("component").alias("hub_component")))
         pairs = (open_members.join(hubs, "bucket").filter("component <> hub_component")
+                 .filter(fitting & near_enough)
                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        links = saved(confirmed(pairs, docs, width, percent), "near-links")
+        links = saved(compared(pairs, docs, width, percent).filter("linked").select("a", "b"), "near-links")
         if links.isEmpty():
             break
         found = saved(components(links.union(found.select("node", "component"))), "near-components")
