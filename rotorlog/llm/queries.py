@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlog.llm import bpe, fingerprints, language, lines, lm, mixing, near, rans, toxicity
+from rotorlog.llm import bpe, fingerprints, language, lines, lm, mixing, near, neighbours, rans, toxicity
 from rotorlog.llm.storage import new_folder
 from rotorlog.sources.feeds import read_input
 
@@ -73,3 +73,8 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     docs, path = read_input(spark, folder, "documents"), new_folder(spark, "token-files")
     frequencies = rans.write_documents(docs, bpe.read_tokenizer(), path, max(8, docs.rdd.getNumPartitions()))
     return rans.read_ids(spark, path, frequencies)
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vec_id, among all vectors."""
+    return neighbours.nearest(read_input(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
