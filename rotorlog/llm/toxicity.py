@@ -197,7 +197,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learned: Column) -> DataF
     """
     known = (labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & learned)
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    lexicon = learn_lexicon(docs.select("doc_id", "text").join(known, "doc_id"))
+    lexicon = learn_lexicon(docs.select("doc_id", "text").join(known.hint("merge"), "doc_id"))
     found = saved(best_segments(docs, lexicon), "toxic-segments")
     law = calibrate(found.select("doc_id", "best", "n_words").join(known, "doc_id"))
     needed = law.scale * (F.log(F.col("n_words") + 1) - math.log(-math.log1p(-SIGNIFICANT))) + law.place
