@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +36,40 @@ STEP = 1.5
 FREQUENT_SHARE, CLASS_SHARE = 2.0 ** -20, 2.0 ** -13
 ENDING_CLASSES = 1 << 10
 _PAIR_WEIGHT = 0.7
+_PIECE = 8 << 20
 _END = np.uint64(0x2545F4914F6CDD1D)
 _PAIR, _CLASS = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA24BAED4963EE407)
 
 
-def tokens_of(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's words and of their last three bytes, each closed by an end token."""
-    words = words_of(text)
-    return (np.append(word_hashes(words), _END),
-            np.append(word_hashes([w[-3:] for w in words]) % np.uint64(ENDING_CLASSES), _END))
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of some texts in a row, each text closed by an end, as places in their distinct words."""
+
+    sizes: np.ndarray
+    places: np.ndarray
+    #: Hash and ending class of each distinct word.
+    hashes: np.ndarray
+    endings: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Tokens":
+        # No word is empty, so the empty one serves as the end.
+        words = [[*words_of(text), b""] for text in texts.cast(pa.binary()).to_pylist()]
+        distinct = [b"", *(set(chain.from_iterable(words)) - {b""})]
+        place, sizes = dict(zip(distinct, range(len(distinct)))), np.array([len(w) for w in words])
+        hashes, endings = word_hashes(distinct), word_hashes([w[-3:] for w in distinct]) % np.uint64(ENDING_CLASSES)
+        hashes[0] = endings[0] = _END
+        return cls(sizes, np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum()),
+                   hashes, endings)
+
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """For each token the value of the one before it in its text, or of the end for the first one."""
+        shifted = np.concatenate([[0], self.places[:-1]])
+        shifted[self.starts()] = 0
+        return values[shifted]
 
 
 @dataclass(frozen=True)
@@ -67,37 +93,46 @@ class Counts:
         return np.where(counts >= self.tokens * CLASS_SHARE, hashes, endings)
 
 
-def _tally(keys: np.ndarray) -> pa.RecordBatch:
-    found, counts = np.unique(keys, return_counts=True)
-    return pa.record_batch({"key": pa.array(found.view(np.int64)), "n": pa.array(counts, pa.int64())})
+def _tally(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(counts, pa.int64())})
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """key (hash) and n of every token of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 16 << 20):
-            yield _tally(np.concatenate([tokens_of(t)[0] for t in batch["text"].cast(pa.binary()).to_pylist()]))
+        for batch in pieces(batches, _PIECE):
+            tokens = Tokens.of(batch["text"])
+            yield _tally(tokens.hashes, np.bincount(tokens.places, minlength=len(tokens.hashes)))
 
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _pair_keys(classes: np.ndarray) -> np.ndarray:
-    """Keys of each class after the one before it; a text starts after an end."""
-    before = np.concatenate([[_END], classes[:-1]])
+def _class_key(classes: np.ndarray) -> np.ndarray:
+    return scrambled(classes ^ _CLASS)
+
+
+def _pair_key(before: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return scrambled(before * _PAIR + classes)
 
 
+def _coded_pairs(tokens: Tokens, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct classes, and each token's pair of classes as one number in terms of them."""
+    distinct, code = np.unique(classes, return_inverse=True)
+    return distinct, tokens.before(code) * len(distinct) + code[tokens.places]
+
+
 def count_pairs(docs: DataFrame, counts: Counts) -> DataFrame:
-    """key and n of every class (by itself) and of every pair of classes in a row."""
+    """key and n of every class (by itself) and of every class after the one before it."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 16 << 20):
-            keys = []
-            for text in batch["text"].cast(pa.binary()).to_pylist():
-                classes = shared.value.classes(*tokens_of(text))
-                keys += [scrambled(classes ^ _CLASS), _pair_keys(classes)]
-            yield _tally(np.concatenate(keys))
+        for batch in pieces(batches, _PIECE):
+            tokens = Tokens.of(batch["text"])
+            distinct, pairs = _coded_pairs(tokens, shared.value.classes(tokens.hashes, tokens.endings))
+            found, n = np.unique(pairs, return_counts=True)
+            before, after = np.divmod(found, len(distinct))
+            yield _tally(_pair_key(distinct[before], distinct[after]), n)
+            yield _tally(_class_key(distinct), np.bincount(after, n, len(distinct)).astype(np.int64))
 
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -186,37 +221,32 @@ def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     total = counts.tokens + 0.5 * (counts.distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            texts = [tokens_of(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
-            sizes = np.array([len(t[0]) for t in texts])
-            starts = np.cumsum(sizes) - sizes
-            hashes, endings = (np.concatenate(column) for column in zip(*texts))
-            exact = frequent.value.of(hashes)
-            classes = frequent.value.classes(hashes, endings, exact)
-            before = np.concatenate([[_END], classes[:-1]])
-            before[starts] = _END
-
-            def held(keys: np.ndarray) -> np.ndarray:
-                distinct, back = np.unique(keys, return_inverse=True)
-                return grams.value.counts(distinct)[back]
-
-            word = np.where(exact, exact, held(hashes))
-            alone = held(scrambled(classes ^ _CLASS))
-            context = np.maximum(held(scrambled(before ^ _CLASS)), 1)
-            pairs = held(scrambled(before * _PAIR + classes))
+        for batch in pieces(batches, _PIECE):
+            tokens = Tokens.of(batch["text"])
+            exact = frequent.value.of(tokens.hashes)
+            classes = frequent.value.classes(tokens.hashes, tokens.endings, exact)
+            word = exact.astype(float)
+            word[exact == 0] = grams.value.counts(tokens.hashes[exact == 0])
             single = (word + 0.5) / total
-            within = np.minimum(single * counts.tokens / np.maximum(alone, word + 0.5), 1)
-            chance = _PAIR_WEIGHT * np.minimum(pairs / context, 1) * within + (1 - _PAIR_WEIGHT) * single
+            distinct, pairs = _coded_pairs(tokens, classes)
+            of_class = np.maximum(grams.value.counts(_class_key(distinct)), 1)
+            within = np.minimum((word + 0.5) / of_class[np.searchsorted(distinct, classes)], 1)
+            found, back = np.unique(pairs, return_inverse=True)
+            before, after = np.divmod(found, len(distinct))
+            follows = np.minimum(grams.value.counts(_pair_key(distinct[before], distinct[after])) / of_class[before], 1)
+            chance = (_PAIR_WEIGHT * follows[back] * within[tokens.places] + (1 - _PAIR_WEIGHT) * single[tokens.places])
+
             known = exact > 0
-            base = np.where(known, np.log10((exact + 0.5) / total), 0)
-            rare, rows = hashes[~known], np.repeat(np.arange(len(texts)), sizes)[~known]
-            cuts = np.searchsorted(rows, np.arange(len(texts) + 1))
+            base, starts = np.where(known, np.log10((exact + 0.5) / total), 0), tokens.starts()
+            rare = np.flatnonzero(~known[tokens.places])
+            cuts = np.searchsorted(rare, [*starts, len(tokens.places)])
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_tokens": pa.array(sizes, pa.int64()),
-                "n_frequent": pa.array(np.add.reduceat(known, starts, dtype=np.int64)),
-                "frequent_score": pa.array(np.add.reduceat(base, starts)),
+                "doc_id": batch["doc_id"], "n_tokens": pa.array(tokens.sizes, pa.int64()),
+                "n_frequent": pa.array(np.add.reduceat(known[tokens.places], starts, dtype=np.int64)),
+                "frequent_score": pa.array(np.add.reduceat(base[tokens.places], starts)),
                 "score": pa.array(np.add.reduceat(np.log10(chance), starts)),
-                "rare": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(rare.view(np.int64)))})
+                "rare": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()),
+                                                 pa.array(tokens.hashes[tokens.places[rare]].view(np.int64)))})
 
     found = saved(docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>")
