@@ -13,6 +13,7 @@ task leaves no partial block and blocks decode in parallel.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rotorlog.llm.chunks import ChunkedEncoder, special_tokens
+from rotorlog.llm.bpe import byte_alphabet
+from rotorlog.llm.chunks import PRETOKEN, ChunkedEncoder, special_tokens
 from rotorlog.llm.storage import saved
 
 LANES = 512
@@ -104,87 +106,115 @@ def decode_block(block: dict, tables: tuple, first: int = 0, count: int | None =
     return ids
 
 
+def library_encoder(tokenizer_json: str) -> ChunkedEncoder:
+    """Encodes with the BPE model of the tokenizers library, chunk by chunk."""
+    model = Tokenizer.from_str(tokenizer_json).model
+    letters = {byte: letter for letter, byte in byte_alphabet().items()}
+
+    def encode(chunk: str) -> bytes:
+        ids = array("I")
+        for piece in PRETOKEN.findall(chunk):
+            ids.extend([token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))])
+        return ids.tobytes()
+
+    return ChunkedEncoder(encode, special_tokens(tokenizer_json))
+
+
 _encoders: dict[int, ChunkedEncoder] = {}
 
 
 def encoder_of(tokenizer_json: str) -> ChunkedEncoder:
-    """One encoder per Python worker, by the tokenizers library."""
+    """One encoder per Python worker, so that its cache outlives a task."""
     key = hash(tokenizer_json)
     if key not in _encoders:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        _encoders[key] = ChunkedEncoder(
-            lambda chunk: np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes(),
-            special_tokens(tokenizer_json))
+        _encoders[key] = library_encoder(tokenizer_json)
     return _encoders[key]
 
 
-def tokenized(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """doc_id and packed ids of every document, closed by the end id; a null text has only that."""
+_DOCS = "part int, block int, doc_ids array<long>, sizes array<long>"
+_DOC_FIELDS = [("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))]
+
+
+def id_blocks(docs: DataFrame, tokenizer_json: str, partitions: int) -> DataFrame:
+    """Ids of whole texts in ascending doc_id order, gathered into blocks.
+
+    Each document is closed by the end id; a null text has only that. A block is
+    closed by the document that fills it. Null doc_ids come first, and rows with
+    the same doc_id follow each other by a hash of their text.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    kind = id_kind(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_of(shared.value), END_ID.to_bytes(4, "little")
+        part, number, ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
+
+        def block() -> pa.RecordBatch:
+            row = {"part": part, "block": number, "doc_ids": ids, "sizes": [len(x) for x in held],
+                   "ids": np.concatenate(held).tobytes()}
+            return pa.RecordBatch.from_pylist([row], schema=pa.schema([*_DOC_FIELDS, ("ids", pa.binary())]))
+
         for batch in batches:
-            ids = [encoder.encode(text.as_py() or "") + end for text in batch["text"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids.append(doc_id)
+                held.append(np.frombuffer(encoder.encode(text.as_py() or "") + end, "<u4").astype(kind))
+                size += len(held[-1])
+                if size >= BLOCK_IDS:
+                    yield block()
+                    ids, held, size, number = [], [], 0, number + 1
+        if ids:
+            yield block()
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    order = ["doc_id", F.xxhash64("text")]
+    return (docs.select("doc_id", "text").repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+            .mapInArrow(run, f"{_DOCS}, ids binary"))
 
 
-def count_symbols(ids: DataFrame, size: int) -> np.ndarray:
+def id_kind(tokenizer_json: str) -> str:
+    """The smallest type that holds every id."""
+    return "<u2" if vocabulary_size(tokenizer_json) <= 1 << 16 else "<u4"
+
+
+def vocabulary_size(tokenizer_json: str) -> int:
+    return Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True)
+
+
+def count_symbols(blocks: DataFrame, size: int, kind: str) -> np.ndarray:
     """How often each of ``size`` symbols occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for packed in batch["ids"]:
-                counts += np.bincount(np.frombuffer(packed.as_buffer(), "<u4"), minlength=size)
+                counts += np.bincount(np.frombuffer(packed.as_buffer(), kind), minlength=size)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"symbol": pa.array(seen), "n": pa.array(counts[seen])})
 
-    rows = ids.select("ids").mapInArrow(run, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n")).toArrow()
+    rows = blocks.select("ids").mapInArrow(run, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size, np.int64)
     counts[rows["symbol"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
 
-_BLOCKS = ("part int, block int, doc_ids array<long>, sizes array<long>, n_ids long, payload binary, payload_crc long, "
-           "ids_crc long, checkpoints array<struct<step: int, word: bigint, states: binary>>")
+_BLOCKS = (f"{_DOCS}, n_ids long, payload binary, payload_crc long, ids_crc long, "
+           "checkpoints array<struct<step: int, word: bigint, states: binary>>")
 _BLOCK_SCHEMA = pa.schema([
-    ("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
-    ("n_ids", pa.int64()), ("payload", pa.binary()), ("payload_crc", pa.int64()), ("ids_crc", pa.int64()),
+    *_DOC_FIELDS, ("n_ids", pa.int64()), ("payload", pa.binary()), ("payload_crc", pa.int64()), ("ids_crc", pa.int64()),
     ("checkpoints", pa.list_(pa.struct([("step", pa.int32()), ("word", pa.int64()), ("states", pa.binary())])))])
 
 
-def write_ids(ids: DataFrame, frequencies: Frequencies, path: str, partitions: int) -> None:
-    """Write (doc_id, ids) to block files under ``path``, in ascending doc_id order.
-
-    A block is closed by the document that fills it. Null doc_ids come first, and
-    documents with the same doc_id follow each other by a hash of their ids.
-    """
-    shared = ids.sparkSession.sparkContext.broadcast(frequencies)
+def write_ids(blocks: DataFrame, frequencies: Frequencies, kind: str, path: str) -> None:
+    """Write blocks of ids as files under ``path``; blocks encode in parallel."""
+    shared = blocks.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, part, number = shared.value.tables(), TaskContext.get().partitionId(), 0
-        docs, held, size = [], [], 0
-
-        def block() -> pa.RecordBatch:
-            row = {"part": part, "block": number, "doc_ids": docs, "sizes": [len(x) for x in held]}
-            return pa.RecordBatch.from_pylist([row | encode_block(np.concatenate(held), tables)], schema=_BLOCK_SCHEMA)
-
+        tables = shared.value.tables()
         for batch in batches:
-            for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                docs.append(doc_id)
-                held.append(np.frombuffer(packed.as_py(), "<u4"))
-                size += len(held[-1])
-                if size >= BLOCK_IDS:
-                    yield block()
-                    docs, held, size, number = [], [], 0, number + 1
-        if docs:
-            yield block()
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                coded = encode_block(np.frombuffer(row.pop("ids"), kind), tables)
+                yield pa.RecordBatch.from_pylist([row | coded], schema=_BLOCK_SCHEMA)
 
-    order = ["doc_id", F.xxhash64("ids")]
-    (ids.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-     .mapInArrow(run, _BLOCKS).write.parquet(path))
+    blocks.mapInArrow(run, _BLOCKS).write.parquet(path)
 
 
 def read_ids(spark: SparkSession, path: str, frequencies: Frequencies) -> DataFrame:
@@ -222,8 +252,8 @@ def read_ids(spark: SparkSession, path: str, frequencies: Frequencies) -> DataFr
 
 def write_documents(docs: DataFrame, tokenizer_json: str, path: str, partitions: int) -> Frequencies:
     """Encode whole texts, write their ids to ``path`` and return the shared frequency table."""
-    ids = saved(tokenized(docs, tokenizer_json), "token-ids")
-    size = Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True)
-    frequencies = Frequencies.of_counts(count_symbols(ids, size))
-    write_ids(ids, frequencies, path, partitions)
+    kind = id_kind(tokenizer_json)
+    blocks = saved(id_blocks(docs, tokenizer_json, partitions), "id-blocks")
+    frequencies = Frequencies.of_counts(count_symbols(blocks, vocabulary_size(tokenizer_json), kind))
+    write_ids(blocks, frequencies, kind, path)
     return frequencies
