@@ -200,19 +200,21 @@ def sample_stretches(docs: DataFrame) -> tuple[list[bytes], list[str]]:
     return [bytes(r.stretch) for r in rows], [r.lang for r in rows]
 
 
-def identify_documents(docs: DataFrame, network: Network) -> DataFrame:
-    """doc_id, lang_pred and score of every document, from its text alone.
+def with_language(docs: DataFrame, network: Network) -> DataFrame:
+    """``docs`` with lang_pred and score, judged from ``text`` alone; columns of these names are replaced.
 
     A null text or one without any letter gives ``und`` with score 0. Repeated
     rows are judged one by one.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(network)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", lang_pred string, score double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             found = identify(shared.value, batch["text"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"],
-                                   "lang_pred": pa.array([x[0] for x in found], pa.string()),
-                                   "score": pa.array([x[1] for x in found], pa.float64())})
+            yield pa.record_batch([*batch.columns, pa.array([x[0] for x in found], pa.string()),
+                                   pa.array([x[1] for x in found], pa.float64())],
+                                  names=[*batch.schema.names, "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return docs.mapInArrow(run, schema)

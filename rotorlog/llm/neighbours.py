@@ -25,6 +25,8 @@ from rotorlog.llm.storage import saved
 
 #: Vectors that serve as pivots, and how many of its nearest ones a vector's order counts.
 PIVOTS, PLACES = 256, 64
+#: Pivots come from a sample of so many vectors, the first by a hash.
+PIVOT_SAMPLE = 4096
 #: Share of each block that is reranked.
 RERANKED = 1 / 6
 BLOCK, QUERY_BLOCK = 16_384, 512
@@ -52,6 +54,15 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding").mapInArrow(run, "vec_id long, packed binary, key binary, squared double")
 
 
+def spread_out(sample: np.ndarray) -> np.ndarray:
+    """Up to ``PIVOTS`` of the sample, each the farthest from those before it, so that no dense group takes them all."""
+    chosen, nearest_so_far = [0], sample @ sample[0]
+    while len(chosen) < min(PIVOTS, len(sample)):
+        chosen.append(int(nearest_so_far.argmin()))
+        np.maximum(nearest_so_far, sample @ sample[chosen[-1]], out=nearest_so_far)
+    return sample[chosen]
+
+
 def orders(vectors: np.ndarray, pivots: np.ndarray, longest: float) -> np.ndarray:
     """Place of each pivot in each vector's order (vectors x pivots), places beyond ``PLACES`` as that number."""
     padding = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", vectors, vectors), 0))
@@ -98,9 +109,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
                    .join(rows.groupBy("key").agg(F.first("packed").alias("packed"), F.first("squared").alias("squared")), "key"),
                    "points")
     total, longest = points.agg(F.count("*"), F.max("squared")).first()
-    chosen = np.frombuffer(b"".join(r.packed for r in points.orderBy("key").limit(PIVOTS).select("packed").collect()),
+    sample = np.frombuffer(b"".join(r.packed for r in points.orderBy("key").limit(PIVOT_SAMPLE).select("packed").collect()),
                            np.float64).reshape(-1, common.size // 8)
-    pivots = np.column_stack([chosen, np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", chosen, chosen), 0))])
+    pivots = spread_out(np.column_stack([sample, np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", sample, sample), 0))]))
 
     asked = saved(rows.filter(is_query).select(F.col("vec_id").alias("query_id"), "key").distinct(), "queries")
     distinct = asked.groupBy("key").count()

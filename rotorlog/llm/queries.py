@@ -26,7 +26,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_input(spark, folder, "documents")
     held_out = language.held_out(4, 2)
     network = language.train(*language.sample_stretches(docs.filter(~held_out)))
-    found = language.identify_documents(docs, network)
+    found = language.with_language(docs.select("doc_id", "text"), network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
