@@ -151,13 +151,6 @@ def text_salt_key(salt: Column | str, logical: Column | str, width: int = 3) ->
     return F.concat(F.format_string(f"%0{width}d", _col(salt)), F.lit("|"), _col(logical))
 
 
-def salt_range_bounds(first_salt: int, stop_salt: int | None) -> tuple[bytes, bytes | None]:
-    """Row key bounds covering salts ``first_salt`` up to, not including, ``stop_salt``."""
-    start = first_salt.to_bytes(2, "big")
-    stop = None if stop_salt is None or stop_salt > 0xFFFF else stop_salt.to_bytes(2, "big")
-    return start, stop
-
-
 def entity_prefix(fleet_id: str, sn: str, num_salts: int = NUM_SALTS) -> bytes:
     """Row key prefix shared by every row of one aircraft."""
     salt = salt_py(fleet_id + sn, num_salts)

@@ -68,9 +68,14 @@ def scan_prefix(table: KeyedTable, prefix: bytes) -> DataFrame:
     return table.visible(prefix_predicate(prefix))
 
 
+def key_matches(pattern: str) -> Column:
+    """A key predicate, for use before versions are resolved: the logical key contains a match of ``pattern``."""
+    return F.col("logical_key").rlike(pattern)
+
+
 def filter_key_regex(df: DataFrame, pattern: str) -> DataFrame:
     """Rows whose logical key contains a match of ``pattern`` (unanchored; salt bytes not searched)."""
-    return df.filter(F.col("logical_key").rlike(pattern))
+    return df.filter(key_matches(pattern))
 
 
 def get_row(table: KeyedTable, key: bytes) -> DataFrame:

@@ -106,7 +106,7 @@ def latest_event_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_key_regex(spark: SparkSession, folder: str) -> DataFrame:
     """Event rows over every salt whose logical key contains ``|312|``."""
-    matched = scans.filter_key_regex(event_rows(spark, folder), KEY_REGEX)
+    matched = Warehouse.of(spark, folder).events.visible(scans.key_matches(KEY_REGEX))
     return scans.with_key_rank(matched.select("row_key", "logical_key"))
 
 

@@ -96,7 +96,7 @@ def write_quarantine(classified: DataFrame, path: str, batch: str, name: str) ->
 
 
 def load_event_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-                     batch: str, num_salts: int = schemas.NUM_SALTS, known_files: int | None = None) -> LoadReport:
+                     batch: str, num_salts: int = schemas.NUM_SALTS) -> LoadReport:
     """Load event landing lines into ``table`` as batch ``batch``.
 
     ``lines`` holds (source_file, line_no, line); ``manifest`` is the file
@@ -106,7 +106,7 @@ def load_event_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, q
     each key within the batch, both read that. A lost executor only costs
     recomputing its own partitions.
     """
-    joined = with_manifest(lines, manifest_for(manifest, "event"), known_files=known_files)
+    joined = with_manifest(lines, manifest_for(manifest, "event"))
     classified = keying.classify_event_lines(joined, num_salts)
     keep = ["source_file", "line_no", "is_header", "error"] + EVENT_TABLE_SCHEMA.fieldNames()
     # The raw line is only needed for quarantine rows; good rows drop it early.
@@ -120,9 +120,8 @@ def load_event_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, q
     return report
 
 
-def _series_classified(lines: DataFrame, manifest: DataFrame, num_salts: int,
-                       known_files: int | None) -> DataFrame:
-    joined = with_manifest(lines, manifest_for(manifest, "series"), known_files=known_files)
+def _series_classified(lines: DataFrame, manifest: DataFrame, num_salts: int) -> DataFrame:
+    joined = with_manifest(lines, manifest_for(manifest, "series"))
     classified = keying.classify_series_lines(joined, num_salts)
     keep = ["source_file", "line_no", "load_id", "is_header", "error"] + SERIES_TABLE_SCHEMA.fieldNames()
     # The raw line is only needed for quarantine rows; good rows drop it early.
@@ -130,14 +129,14 @@ def _series_classified(lines: DataFrame, manifest: DataFrame, num_salts: int,
 
 
 def load_series_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-                      batch: str, num_salts: int = schemas.NUM_SALTS, known_files: int | None = None) -> LoadReport:
+                      batch: str, num_salts: int = schemas.NUM_SALTS) -> LoadReport:
     """Load series landing lines into ``table`` as batch ``batch``.
 
     Inflating payloads is the costly step, so the decoded lines are persisted
     once (memory, spilling to disk) and both the quarantine and the table write
     read them. A lost executor only costs recomputing its own partitions.
     """
-    classified = _series_classified(lines, manifest, num_salts, known_files).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _series_classified(lines, manifest, num_salts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = write_quarantine(classified, quarantine_path, batch, f"series_load_{batch}")
         table.write_batch(keying.good_of(classified), batch)
@@ -175,5 +174,4 @@ def apply_load(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarant
     batch_lines = lines.filter(F.col("source_file").isin(files))
     batch_manifest = manifest.filter(F.col("load_id") == load_id)
     loader = load_event_lines if feed == "event" else load_series_lines
-    return loader(batch_lines, batch_manifest, table, quarantine_path, batch_label(load_id), num_salts,
-                  known_files=len(files))
+    return loader(batch_lines, batch_manifest, table, quarantine_path, batch_label(load_id), num_salts)

@@ -43,8 +43,6 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-KEY_COLUMNS = ["fleet_id", "sn", "op_ms"]
-
 EVENT_TABLE_COLUMNS = [
     "fleet_id", "sn", "op_ms", "event_id", "offset", "salt", "logical_key", "row_key",
     "bucket", "load_id", "rdf_name", "op_time", "event_name", "event_time", "duration",
@@ -72,14 +70,6 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-CELLS_SCHEMA = T.StructType([
-    T.StructField("row_key", T.BinaryType()),
-    T.StructField("family", T.StringType()),
-    T.StructField("qualifier", T.StringType()),
-    T.StructField("value", T.BinaryType()),
-    T.StructField("load_id", T.LongType()),
-])
-
 # Search document mapping: (table column, document field, document type), as the
 # indexer's row-to-document mapping declares it.
 DOCUMENT_MAPPING = [

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from rotorlog.schemas import EVENT_FIELDS, HEADER_MARK, SERIES_FIELDS
 
-# Largest manifest, in files, that is shipped whole to every task. Beyond this the
-# manifest is joined with a shuffle on source_file instead.
-MANIFEST_BROADCAST_MAX_FILES = 2_000_000
-
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, stored as ``<folder>/<name>.parquet``."""
@@ -29,20 +25,18 @@ def manifest_for(manifest: DataFrame, feed: str) -> DataFrame:
             .select("source_file", "fleet_id", "load_id", "arrived_at"))
 
 
-def with_manifest(lines: DataFrame, manifest: DataFrame,
-                  max_broadcast_files: int = MANIFEST_BROADCAST_MAX_FILES,
-                  known_files: int | None = None) -> DataFrame:
+def with_manifest(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Attach fleet_id, load_id and arrived_at of each line's landing file.
 
-    The manifest has one row per file, so it is tiny next to the lines. It is
-    broadcast only after its row count is checked against a bound; a larger
-    manifest is joined by a shuffle on ``source_file`` (with adaptive skew
-    handling for very large files). ``known_files`` is an upper bound on the
-    manifest's rows when the caller already has one, saving the count.
+    The manifest has one row per file. Lines of a file that it doesn't list are
+    left out; ``unlisted_files`` finds those files.
     """
-    n_files = known_files if known_files is not None else manifest.count()
-    side = F.broadcast(manifest) if n_files <= max_broadcast_files else manifest
-    return lines.join(side, "source_file", "inner")
+    return lines.join(manifest, "source_file", "inner")
+
+
+def unlisted_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Files that lines come from and the manifest doesn't list."""
+    return lines.select("source_file").distinct().join(manifest, "source_file", "left_anti")
 
 
 def split_fields(line: Column | str) -> Column:

@@ -3,8 +3,10 @@
 Layout: ``<path>/bucket=<b>/batch=<label>/part-*.parquet``. ``bucket`` is the
 pre-split key range (region) and ``batch`` names the write that produced the
 files: a whole-history load, one load batch, or one streaming micro-batch.
-Each write keeps one row per ``row_key`` and sorts its files by ``row_key``,
-with a Bloom filter on the key for point lookups.
+Each write keeps one row per ``row_key`` and deals rows out by ranges of
+``row_key``, so the files of a bucket follow each other in key order and a key
+scan skips those outside its range. Files are sorted, with a Bloom filter on the
+key for point lookups.
 
 Writes use dynamic partition overwrite, so running a batch again replaces
 exactly the partitions it wrote the first time: a retried or restarted batch
@@ -62,7 +64,9 @@ class KeyedTable:
         """Write one batch of keyed rows, replacing any earlier attempt of the same batch."""
         if "/" in batch or "=" in batch:
             raise ValueError(f"bad batch label {batch!r}")
-        resolved = latest_rows(rows.select(*self.schema.fieldNames()), list(self.version_order))
+        # The ranges keep the rows of a key together, so resolving them needs no other shuffle.
+        ranged = rows.select(*self.schema.fieldNames()).repartitionByRange("row_key")
+        resolved = latest_rows(ranged, list(self.version_order))
         out = resolved.withColumn("batch", F.lit(batch)).sortWithinPartitions("bucket", "batch", "row_key")
         (out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -94,7 +98,3 @@ class KeyedTable:
         if len(self.batches()) <= 1:
             return stored.drop("batch")
         return latest_rows(stored, list(self.version_order)).drop("batch")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

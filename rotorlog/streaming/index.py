@@ -3,7 +3,7 @@
 The event table is itself read as a file stream: every batch a load (bulk,
 incremental or streaming) writes appears as new files. Each micro-batch maps
 the new rows to documents with the batch mapping and writes documents and
-postings as their own ``epoch-<id>`` batch, so a replayed micro-batch
+postings as their own batch, named after the stream's checkpoint, so a replayed micro-batch
 overwrites itself. Readers keep the document with the greatest load_id per
 doc_id, and postings of that same (doc_id, load_id).
 """
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rotorlog.operators import search
 from rotorlog.schemas import INDEX_SHARDS
 from rotorlog.sources.store import KeyedTable
+from rotorlog.streaming.ingest import epoch_label
 
 
 def start_index_stream(spark: SparkSession, table: KeyedTable, index_path: str, checkpoint_path: str,
@@ -26,7 +27,7 @@ def start_index_stream(spark: SparkSession, table: KeyedTable, index_path: str,
     stream = spark.readStream.schema(table.stored_schema).option("basePath", table.path).parquet(table.path)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        label = f"epoch-{epoch_id}"
+        label = epoch_label(checkpoint_path, epoch_id)
         docs = search.to_documents(batch, known_fields).withColumn("batch", F.lit(label))
         (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(f"{index_path}/documents"))

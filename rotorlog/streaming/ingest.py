@@ -2,34 +2,43 @@
 
 Landing files are Parquet files of ``(source_file, line_no, line)`` rows
 dropped into a landing folder. A file stream picks up new files, and each
-micro-batch runs the same load as a bulk load, written as its own batch
-(``epoch-<id>``) of the keyed table and of the quarantine. If a micro-batch
-is replayed after a failure it rewrites the same batch label, so rows and
-rejects land once. The checkpoint records which files were taken in, so a
+micro-batch runs the same load as a bulk load, written as its own batch of the
+keyed table and of the quarantine. The batch is named after the stream's
+checkpoint and the micro-batch's number: a replay after a failure rewrites its
+own rows and rejects, and streams with other checkpoints never touch them. The checkpoint records which files were taken in, so a
 restarted stream reads only files it has not processed. Readers resolve the
 latest version of each key across batches, whatever the arrival order.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorlog.plans import loads
 from rotorlog.schemas import LINES_SCHEMA, NUM_SALTS
+from rotorlog.sources.feeds import manifest_for, unlisted_files
 from rotorlog.sources.store import KeyedTable
 
 
-def epoch_label(epoch_id: int) -> str:
-    return f"epoch-{epoch_id}"
+def epoch_label(checkpoint_path: str, epoch_id: int) -> str:
+    """Name of what one micro-batch writes, unique to the stream that this checkpoint belongs to."""
+    stream = hashlib.sha256(checkpoint_path.rstrip("/").encode()).hexdigest()[:16]
+    return f"epoch-{stream}-{epoch_id}"
 
 
-def start_ingest(spark: SparkSession, landing_dir: str, manifest: DataFrame, table: KeyedTable,
+def start_ingest(spark: SparkSession, landing_dir: str, manifest: Callable[[], DataFrame], table: KeyedTable,
                  quarantine_path: str, checkpoint_path: str, feed: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
                  num_salts: int = NUM_SALTS) -> StreamingQuery:
     """Start a stream that loads new landing files of ``feed`` ('event' or 'series') into ``table``.
 
+    ``manifest`` reads the file manifest; it is called for every micro-batch, so
+    files may be listed while the stream runs. A micro-batch with lines of an
+    unlisted file fails and stays unprocessed, to be taken in once it is listed.
     With ``available_now`` the stream takes in every file present and stops;
     otherwise it keeps polling the landing folder.
     """
@@ -40,7 +49,11 @@ def start_ingest(spark: SparkSession, landing_dir: str, manifest: DataFrame, tab
     stream = reader.parquet(landing_dir)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        loader(batch, manifest, table, quarantine_path, epoch_label(epoch_id), num_salts)
+        listed = manifest()
+        unlisted = [r.source_file for r in unlisted_files(batch, manifest_for(listed, feed)).limit(5).collect()]
+        if unlisted:
+            raise ValueError(f"the manifest doesn't list {', '.join(map(str, unlisted))}")
+        loader(batch, listed, table, quarantine_path, epoch_label(checkpoint_path, epoch_id), num_salts)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
