@@ -103,15 +103,15 @@ def entity_bounds(fleet_id: str, sn: str, since_ms: int | None, until_ms: int |
     return lo, hi
 
 
-def scan_entity(table: KeyedTable, fleet_id: str, sn: str, since_ms: int | None, until_ms: int | None,
-                num_salts: int = NUM_SALTS) -> DataFrame:
+def scan_entity(table: KeyedTable, fleet_id: str, sn: str, since_ms: int | None,
+                until_ms: int | None) -> DataFrame:
     """One aircraft's rows with operations in ``[since_ms, until_ms)``, as a key range scan.
 
     The reversed time is 19 digits for every operation after 1970 until far in
     the future, so text order of the reversed time matches numeric order and the
     window is a contiguous key range. The exact ``op_ms`` test guards the ends.
     """
-    lo, hi = entity_bounds(fleet_id, sn, since_ms, until_ms, num_salts)
+    lo, hi = entity_bounds(fleet_id, sn, since_ms, until_ms, table.num_salts)
     cond = range_predicate(lo, hi) & (F.col("fleet_id") == fleet_id) & (F.col("sn") == sn)
     if since_ms is not None:
         cond = cond & (F.col("op_ms") >= since_ms)

@@ -136,7 +136,7 @@ def scan_key_range(spark: SparkSession, folder: str) -> DataFrame:
 def scan_key_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of one aircraft, found by their shared key prefix."""
     table = Warehouse.of(spark, folder).events
-    found = scans.scan_prefix(table, keys.entity_prefix(ENTITY_FLEET, ENTITY_SN))
+    found = scans.scan_prefix(table, keys.entity_prefix(ENTITY_FLEET, ENTITY_SN, table.num_salts))
     return scans.with_key_rank(found.select("row_key", "op_ms", "event_id", "offset"))
 
 

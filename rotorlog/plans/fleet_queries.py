@@ -30,8 +30,10 @@ CONTEXT_MS = 5000
 
 def table_census(spark: SparkSession, folder: str) -> DataFrame:
     """Visible rows and cells of the event and series tables, over all keys."""
-    return census.census(event_rows(spark, folder), "event", EVENT_CELLS).unionByName(
-        census.census(series_rows(spark, folder), "series", SERIES_CELLS))
+    # Every key has one visible row, so distinct keys count them without reading any payload.
+    wh = Warehouse.of(spark, folder)
+    return census.census(wh.events.stored().select("row_key").distinct(), "event", EVENT_CELLS).unionByName(
+        census.census(wh.series.stored().select("row_key").distinct(), "series", SERIES_CELLS))
 
 
 def census_by_prefix(spark: SparkSession, folder: str) -> DataFrame:

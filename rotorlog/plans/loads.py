@@ -64,12 +64,12 @@ class LoadReport:
         return self.lines - self.headers - self.rejected
 
 
-def event_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, EVENT_TABLE_SCHEMA, tuple(schemas.EVENT_VERSION_ORDER))
+def event_table(spark: SparkSession, path: str, num_salts: int = schemas.NUM_SALTS) -> KeyedTable:
+    return KeyedTable(spark, path, EVENT_TABLE_SCHEMA, tuple(schemas.EVENT_VERSION_ORDER), num_salts)
 
 
-def series_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, SERIES_TABLE_SCHEMA, tuple(schemas.SERIES_VERSION_ORDER))
+def series_table(spark: SparkSession, path: str, num_salts: int = schemas.NUM_SALTS) -> KeyedTable:
+    return KeyedTable(spark, path, SERIES_TABLE_SCHEMA, tuple(schemas.SERIES_VERSION_ORDER), num_salts)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -96,7 +96,7 @@ def write_quarantine(classified: DataFrame, path: str, batch: str, name: str) ->
 
 
 def load_event_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-                     batch: str, num_salts: int = schemas.NUM_SALTS) -> LoadReport:
+                     batch: str) -> LoadReport:
     """Load event landing lines into ``table`` as batch ``batch``.
 
     ``lines`` holds (source_file, line_no, line); ``manifest`` is the file
@@ -107,7 +107,7 @@ def load_event_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, q
     recomputing its own partitions.
     """
     joined = with_manifest(lines, manifest_for(manifest, "event"))
-    classified = keying.classify_event_lines(joined, num_salts)
+    classified = keying.classify_event_lines(joined, table.num_salts)
     keep = ["source_file", "line_no", "is_header", "error"] + EVENT_TABLE_SCHEMA.fieldNames()
     # The raw line is only needed for quarantine rows; good rows drop it early.
     slim = classified.select(*dict.fromkeys(keep), F.when(F.col("error").isNotNull(), F.col("line")).alias("line"))
@@ -129,14 +129,14 @@ def _series_classified(lines: DataFrame, manifest: DataFrame, num_salts: int) ->
 
 
 def load_series_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-                      batch: str, num_salts: int = schemas.NUM_SALTS) -> LoadReport:
+                      batch: str) -> LoadReport:
     """Load series landing lines into ``table`` as batch ``batch``.
 
     Inflating payloads is the costly step, so the decoded lines are persisted
     once (memory, spilling to disk) and both the quarantine and the table write
     read them. A lost executor only costs recomputing its own partitions.
     """
-    classified = _series_classified(lines, manifest, num_salts).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _series_classified(lines, manifest, table.num_salts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = write_quarantine(classified, quarantine_path, batch, f"series_load_{batch}")
         table.write_batch(keying.good_of(classified), batch)
@@ -162,7 +162,7 @@ def batch_label(load_id: int) -> str:
 
 
 def apply_load(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-               feed: str, load_id: int, num_salts: int = schemas.NUM_SALTS) -> LoadReport:
+               feed: str, load_id: int) -> LoadReport:
     """Apply one load batch onto an existing table.
 
     Only the batch's own files are read (the file filter reaches the Parquet
@@ -174,4 +174,4 @@ def apply_load(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarant
     batch_lines = lines.filter(F.col("source_file").isin(files))
     batch_manifest = manifest.filter(F.col("load_id") == load_id)
     loader = load_event_lines if feed == "event" else load_series_lines
-    return loader(batch_lines, batch_manifest, table, quarantine_path, batch_label(load_id), num_salts)
+    return loader(batch_lines, batch_manifest, table, quarantine_path, batch_label(load_id))

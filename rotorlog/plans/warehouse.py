@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import re
+import tempfile
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +28,19 @@ from rotorlog.sources.store import KeyedTable
 
 
 def work_dir(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Where that isn't set, a session on one machine gets a new temporary folder;
+    on a cluster executors couldn't share one.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
         if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+            configured = tempfile.mkdtemp(prefix="rotorlog-")
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     return current.rstrip("/")

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rotorlog.schemas import NUM_SALTS
+
 # Upper bound on rows per written file, so that no file grows without limit.
 MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -55,6 +57,8 @@ class KeyedTable:
     path: str
     schema: T.StructType
     version_order: tuple[str, ...]
+    #: Salts that keys of this table are spread over; loads write by it and look-ups find rows by it.
+    num_salts: int = NUM_SALTS
 
     @property
     def stored_schema(self) -> T.StructType:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorlog.plans import loads
-from rotorlog.schemas import LINES_SCHEMA, NUM_SALTS
+from rotorlog.schemas import LINES_SCHEMA
 from rotorlog.sources.feeds import manifest_for, unlisted_files
 from rotorlog.sources.store import KeyedTable
 
@@ -32,8 +32,7 @@ def epoch_label(checkpoint_path: str, epoch_id: int) -> str:
 
 def start_ingest(spark: SparkSession, landing_dir: str, manifest: Callable[[], DataFrame], table: KeyedTable,
                  quarantine_path: str, checkpoint_path: str, feed: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                 num_salts: int = NUM_SALTS) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start a stream that loads new landing files of ``feed`` ('event' or 'series') into ``table``.
 
     ``manifest`` reads the file manifest; it is called for every micro-batch, so
@@ -53,7 +52,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, manifest: Callable[[], D
         unlisted = [r.source_file for r in unlisted_files(batch, manifest_for(listed, feed)).limit(5).collect()]
         if unlisted:
             raise ValueError(f"the manifest doesn't list {', '.join(map(str, unlisted))}")
-        loader(batch, listed, table, quarantine_path, epoch_label(checkpoint_path, epoch_id), num_salts)
+        loader(batch, listed, table, quarantine_path, epoch_label(checkpoint_path, epoch_id))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

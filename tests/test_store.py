@@ -1,10 +1,11 @@
 """Keyed table writes: idempotent batches, latest-wins reads, pruned and pushed-down scans."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rotorlog.functions import keys
 from rotorlog.operators import scans
-from rotorlog.plans import loads
+from rotorlog.plans import catalog, loads
 
 
 def _rows(spark, items):
@@ -65,3 +66,37 @@ def test_global_position_is_key_order(spark):
     got = with_global_position(df.repartition(5), "row_key", "rank").collect()
     ordered = sorted(got, key=lambda r: bytes(r.row_key))
     assert [r["rank"] for r in ordered] == list(range(1, 5001))
+
+
+def test_files_of_a_bucket_follow_each_other_in_key_order(spark, scratch):
+    table = loads.event_table(spark, f"{scratch}/t")
+    # Small partitions would be written as one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.write_batch(_rows(spark, [(s % 10, f"k{s:04d}", 1, "v") for s in range(3000)]).repartition(4), "full")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spans = (table.stored().groupBy(F.input_file_name()).agg(F.min("row_key"), F.max("row_key")).collect())
+    spans = sorted((bytes(low), bytes(high)) for _, low, high in spans)
+    assert len(spans) > 1
+    assert all(high < low for (_, high), (low, _) in zip(spans, spans[1:]))
+
+
+def test_another_session_opens_a_named_table_by_its_own_layout(spark, scratch):
+    lines = [("a", i, "\t".join(["r", "tail_num_000009", "2015-06-04T09:00:00.000Z", str(i), "E",
+                                 "2015-06-04T09:00:01.000Z", "1", "0", "false", "false", "T", "F", "1", ""]))
+             for i in range(30)]  # made up
+    manifest = spark.createDataFrame([("a", "event", "F1", 1, None)], "source_file string, feed string, fleet_id string, "
+                                     "load_id long, arrived_at timestamp")
+    created = catalog.create_table(spark, scratch, "june", "event", num_salts=50)
+    assert created.visible().count() == 0
+    loads.load_event_lines(spark.createDataFrame(lines, "source_file string, line_no long, line string"), manifest,
+                           created, f"{scratch}/rejects", "full")
+    table = catalog.open_table(spark.newSession(), scratch, "june")
+    assert table.num_salts == 50
+    assert table.visible().agg(F.max("salt")).first()[0] == keys.salt_py("F1tail_num_000009", 50)
+    assert scans.scan_entity(table, "F1", "tail_num_000009", None, None).count() == 30
+    key = bytes(table.visible().agg(F.min("row_key")).first()[0])
+    assert scans.get_row(table, key).count() == 1
+    with pytest.raises(Exception, match="(?i)exist"):
+        catalog.create_table(spark, scratch, "june", "event")
