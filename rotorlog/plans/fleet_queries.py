@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorlog import schemas
-from rotorlog.functions import keys
+from rotorlog.functions import codecs, keys
 from rotorlog.operators import cells, census, keying, search, series
 from rotorlog.plans import event_queries
 from rotorlog.plans.event_queries import event_rows
@@ -198,3 +198,35 @@ def event_series_context(spark: SparkSession, folder: str) -> DataFrame:
     delta = F.col("offset").cast("long") - F.col("event_offset")
     return pairs.filter(F.abs(delta) <= width).select(
         "event_key", "sample_key", "position", "series_id", "param_id", delta.alias("delta_ms"), "value")
+
+
+def _faulty_fields(rejects: DataFrame, files: DataFrame, feed: str, names: list[str], ident: str) -> DataFrame:
+    """Rejected lines of one feed with the first field that their error is about."""
+    fields = feeds.split_fields("line")
+    payloads = [name for name in names if name.endswith("_z64")]
+    split = rejects.drop("load_id").join(feeds.manifest_for(files, feed), "source_file").withColumn("fields", fields)
+    for name in payloads:
+        text = F.when(F.col("error") == "bad_payload", F.get("fields", names.index(name)))
+        split = split.withColumn(f"_{name}", codecs.inflate(codecs.lenient_base64(text)))
+    of_error = {
+        "too_few_fields": F.get(F.array(*map(F.lit, names)), F.size("fields")),
+        "bad_payload": F.coalesce(*[F.when(F.col(f"_{name}.bad"), F.lit(name)) for name in payloads], F.lit(None)),
+        "short_offsets": F.lit("offset_z64"), "bad_op_time": F.lit("op_time"), "op_before_1970": F.lit("op_time"),
+        "bad_event_time": F.lit("event_time"),
+        "separator_in_key": F.when(F.contains("fleet_id", F.lit("|")), F.lit("fleet_id"))
+                             .when(F.contains(F.get("fields", names.index("sn")), F.lit("|")), F.lit("sn"))
+                             .otherwise(F.lit(ident)),
+    }
+    field = F.coalesce(*[F.when(F.col("error") == error, found) for error, found in of_error.items()])
+    value = F.get("fields", F.array_position(F.array(*map(F.lit, names)), F.col("bad_field")).cast("int") - 1)
+    return (split.withColumn("bad_field", field)
+            .select("load_id", F.lit(feed).alias("feed"), "fleet_id", "source_file", "line_no", "error", "bad_field",
+                    F.when(F.col("bad_field") == "fleet_id", F.col("fleet_id")).otherwise(value).alias("bad_value")))
+
+
+def quarantine_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines of each load with the first field at fault and its text, to route corrections to the sender."""
+    wh = Warehouse.of(spark, folder)
+    files = wh.input("feed_files")
+    return (_faulty_fields(wh.event_rejects(), files, "event", schemas.EVENT_FIELDS, "event_id")
+            .unionByName(_faulty_fields(wh.series_rejects(), files, "series", schemas.SERIES_FIELDS, "series_id")))
