@@ -45,20 +45,18 @@ def approx_census(stored: DataFrame, table_name: str, lg_k: int = 16) -> DataFra
 def skew_report(rows: DataFrame, table_name: str) -> DataFrame:
     """Per bucket: rows, aircraft, share of all rows, and the aircraft with most rows.
 
-    Rows are first counted per (bucket, aircraft), a table as small as the
-    fleet, so the ranking windows run over counts rather than rows.
+    Rows are first counted per (bucket, aircraft); the top aircraft of a bucket
+    is then a plain minimum, which adds up from parts.
     """
     per_aircraft = rows.groupBy("bucket", "fleet_id", "sn").agg(F.count(F.lit(1)).alias("n"))
-    top = Window.partitionBy("bucket").orderBy(F.col("n").desc(), F.col("fleet_id"), F.col("sn"))
-    ranked = per_aircraft.withColumn("_r", F.row_number().over(top))
-    per_bucket = ranked.groupBy("bucket").agg(
+    per_bucket = per_aircraft.groupBy("bucket").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("entities"),
-        F.max(F.when(F.col("_r") == 1, F.struct("fleet_id", "sn", "n"))).alias("top"),
+        F.min(F.struct((-F.col("n")).alias("less"), "fleet_id", "sn")).alias("top"),
     )
     total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
     return per_bucket.select(
         F.lit(table_name).alias("table_name"), "bucket", "rows", "entities",
         (F.col("rows") / total).alias("row_share"),
         F.col("top.fleet_id").alias("top_fleet_id"), F.col("top.sn").alias("top_sn"),
-        F.col("top.n").alias("top_rows"))
+        (-F.col("top.less")).alias("top_rows"))

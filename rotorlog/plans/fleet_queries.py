@@ -112,7 +112,10 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _repeats(lines: DataFrame, feed: str) -> DataFrame:
     body = lines.filter((F.col("line") != "") & ~feeds.is_header(feeds.split_fields("line")))
-    agg = body.groupBy("line").agg(F.count(F.lit(1)).alias("occurrences"),
+    # Lines are long and seldom repeat: their hashes say which ones to compare in full.
+    body = body.withColumn("hash", F.xxhash64("line"))
+    repeated = body.groupBy("hash").count().filter("count > 1").select("hash")
+    agg = body.join(repeated, "hash", "left_semi").groupBy("line").agg(F.count(F.lit(1)).alias("occurrences"),
                                    F.countDistinct("source_file").alias("files"))
     return agg.filter(F.col("occurrences") > 1).select(F.lit(feed).alias("feed"), "line", "occurrences", "files")
 
@@ -182,7 +185,8 @@ def event_series_context(spark: SparkSession, folder: str) -> DataFrame:
     A range join done as an equi-join on time bins: samples fall in one
     5-second bin, each event looks at the bins its window overlaps (at most
     three), and the exact window test follows. Each operation's events pair
-    only with nearby samples, never with all of them.
+    only with nearby samples, never with all of them. Only chunks of operations with an
+    exceedance are unpacked.
     """
     width = CONTEXT_MS
     events = event_rows(spark, folder).filter(search.strict_int(F.col("exceedance")) == 1)
@@ -190,11 +194,13 @@ def event_series_context(spark: SparkSession, folder: str) -> DataFrame:
                            F.col("offset").alias("event_offset"))
     events = events.withColumn("bin", F.explode(F.sequence(
         F.floor((F.col("event_offset") - width) / width), F.floor((F.col("event_offset") + width) / width))))
-    samples = series.samples(series.unpack(series_rows(spark, folder))).filter(F.col("valid"))
+    operation = ["fleet_id", "sn", "op_ms"]
+    chunks = series_rows(spark, folder).join(events.select(operation).distinct(), operation, "left_semi")
+    samples = series.samples(series.unpack(chunks)).filter(F.col("valid"))
     samples = samples.select(F.col("row_key").alias("sample_key"), "fleet_id", "sn", "op_ms", "series_id",
                              "param_id", "position", "offset", "value",
                              F.floor(F.col("offset") / width).alias("bin"))
-    pairs = events.join(samples, ["fleet_id", "sn", "op_ms", "bin"])
+    pairs = events.join(samples, [*operation, "bin"])
     delta = F.col("offset").cast("long") - F.col("event_offset")
     return pairs.filter(F.abs(delta) <= width).select(
         "event_key", "sample_key", "position", "series_id", "param_id", delta.alias("delta_ms"), "value")

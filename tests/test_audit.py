@@ -30,7 +30,7 @@ def folder(spark, tmp_path_factory):
     tables = {
         "event_lines": (numbered(events), "source_file string, line_no long, line string"),
         "series_lines": (numbered(series), "source_file string, line_no long, line string"),
-        "feed_files": ([("e1", "event", "F1", 1, LATE), ("e2", "event", "F1", 2, LATE), ("s1", "series", "F2", 2, LATE)],
+        "feed_files": ([("e1", "event", "F1", 1, LATE), ("e2", "event", "F1", 2, LATE), ("s1", "series", "F1", 2, LATE)],
                        "source_file string, feed string, fleet_id string, load_id long, arrived_at timestamp"),
     }
     for name, (rows, schema) in tables.items():
@@ -50,8 +50,8 @@ def test_quarantine_names_the_field_at_fault(spark, folder):
         (1, "event", "F1", 6, "bad_op_time", "op_time", "June 4, 2015"),
         (2, "event", "F1", 8, "separator_in_key", "sn", "tail|b"),
         (2, "event", "F1", 9, "bad_event_time", "event_time", "never"),
-        (2, "series", "F2", 2, "bad_payload", "offset_z64", "aGVsbG8="),
-        (2, "series", "F2", 3, "too_few_fields", "value_z64", None)}
+        (2, "series", "F1", 2, "bad_payload", "offset_z64", "aGVsbG8="),
+        (2, "series", "F1", 3, "too_few_fields", "value_z64", None)}
 
 
 def test_load_counts(spark, folder):
@@ -63,18 +63,31 @@ def test_load_counts(spark, folder):
 def test_census(spark, folder):
     assert rows(fleet_queries.table_census(spark, folder), "table_name", "row_count", "cell_count") == {
         ("event", 2, 28), ("series", 1, 6)}
-    a, b = keys.salt_py("F1tail_a"), keys.salt_py("F2tail_a")
+    salt = keys.salt_py("F1tail_a")
     assert rows(fleet_queries.census_by_prefix(spark, folder), "table_name", "salt", "row_count", "cell_count") == {
-        ("event", a, 2, 28), ("series", b, 1, 6)}
+        ("event", salt, 2, 28), ("series", salt, 1, 6)}
     assert {r[1] for r in rows(fleet_queries.approx_table_census(spark, folder), "table_name", "approx_rows")} == {2, 1}
 
 
 def test_series_feed_and_reject_summary(spark, folder):
     assert rows(series_queries.read_series_feed(spark, folder), "source_file", "line_no", "fleet_id", "sn", "series_id") == {
-        ("s1", 1, "F2", "tail_a", "3"), ("s1", 2, "F2", "tail_a", "3")}
+        ("s1", 1, "F1", "tail_a", "3"), ("s1", 2, "F1", "tail_a", "3")}
     assert rows(series_queries.series_reject_summary(spark, folder), "source_file", "error", "rejected") == {
         ("s1", "bad_payload", 1), ("s1", "too_few_fields", 1)}
 
 
 def test_visible_events_come_from_the_latest_load(spark, folder):
     assert rows(event_queries.event_rows(spark, folder), "op_ms", "event_id", "load_id") == {(OP_MS, "7", 2), (OP_MS, "8", 1)}
+
+
+def test_skew_report_names_the_top_aircraft(spark, folder):
+    bucket = keys.salt_py("F1tail_a") // 10
+    assert rows(fleet_queries.salt_skew_report(spark, folder), "table_name", "bucket", "rows", "entities", "row_share",
+                "top_fleet_id", "top_sn", "top_rows") == {
+        ("event", bucket, 2, 1, 1.0, "F1", "tail_a", 2), ("series", bucket, 1, 1, 1.0, "F1", "tail_a", 1)}
+
+
+def test_samples_around_an_exceedance(spark, folder):
+    # The event with an exceedance is one second into the operation, the samples are half a second apart.
+    got = fleet_queries.event_series_context(spark, folder)
+    assert rows(got, "series_id", "param_id", "delta_ms") == {("3", "2", d) for d in range(-1000, 1001, 500)}
