@@ -70,6 +70,28 @@ def merge(unpacked: DataFrame) -> DataFrame:
     )
 
 
+def align(merged: DataFrame, step_ms: int = 1000, longest_pause_ms: int = 5000) -> DataFrame:
+    """The values of all series of an operation at every multiple of ``step_ms``.
+
+    A series keeps the value of its latest valid sample until the next one, for
+    ``longest_pause_ms`` at most. Each sample therefore stands for a run of grid
+    times that follows from its successor, and no join over times is needed.
+    """
+    operation = ["fleet_id", "sn", "op_ms"]
+    good = merged.select(*SERIES_KEY, F.filter(F.arrays_zip("offsets", "valid", "values"), lambda s: s["valid"]).alias("good"))
+    samples = good.select(*SERIES_KEY, F.explode(F.transform("good", lambda s, i: F.struct(
+        s["offsets"].cast("long").alias("at"), s["values"].alias("value"),
+        F.get("good", i + 1)["offsets"].cast("long").alias("next")))).alias("s"))
+    until = F.least(F.col("s.at") + longest_pause_ms, F.col("s.next") - 1)
+    first, last = F.ceil(F.col("s.at") / step_ms), F.floor(until / step_ms)
+    held = (samples.filter(first <= last)
+            .select(*operation, F.explode(F.sequence(first, last)).alias("step"),
+                    F.struct("series_id", "param_id", F.col("s.value").alias("value")).alias("of")))
+    rows = held.groupBy(*operation, (F.col("step") * step_ms).alias("grid_ms")).agg(F.sort_array(F.collect_list("of")).alias("of"))
+    return rows.select(*operation, "grid_ms", F.col("of.series_id").alias("series_ids"),
+                       F.col("of.param_id").alias("param_ids"), F.col("of.value").alias("values"))
+
+
 def value_stats(unpacked: DataFrame) -> DataFrame:
     """Per series: sample counts, range and mean of valid values, and time extent.
 

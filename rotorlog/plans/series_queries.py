@@ -120,6 +120,11 @@ def merge_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.merge(_unpacked(spark, folder))
 
 
+def series_operation_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """All parameters of each operation side by side at every whole second, to check conditions across them."""
+    return series.align(merge_series(spark, folder))
+
+
 def series_value_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Sample counts, valid value range and mean, and time extent of each merged series."""
     return series.value_stats(_unpacked(spark, folder))

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from rotorlog.functions import keys
+from rotorlog.operators import series
 from rotorlog.plans import event_queries, fleet_queries, series_queries
 from tests.test_series import OP_MS, OP_TIME, make_series, pack
 from tests.test_series import line as series_line
@@ -25,11 +26,11 @@ def folder(spark, tmp_path_factory):
     events = [("e1", "a\tSN\tOPTIME"), ("e1", event()), ("e1", event(event_id="8", exceedance="1")), ("e1", "short\tline"),
               ("e1", ""), ("e1", event(op_time="June 4, 2015")), ("e2", event()), ("e2", event(sn="tail|b")),
               ("e2", event(sn="tail_b", event_time="never"))]
-    series = [("s1", good), ("s1", "\t".join(fields[:7] + ["aGVsbG8="] + fields[8:])), ("s1", "\t".join(fields[:8]))]
+    chunks = [("s1", good), ("s1", "\t".join(fields[:7] + ["aGVsbG8="] + fields[8:])), ("s1", "\t".join(fields[:8]))]
     numbered = lambda rows: [(name, i, text) for i, (name, text) in enumerate(rows, 1)]
     tables = {
         "event_lines": (numbered(events), "source_file string, line_no long, line string"),
-        "series_lines": (numbered(series), "source_file string, line_no long, line string"),
+        "series_lines": (numbered(chunks), "source_file string, line_no long, line string"),
         "feed_files": ([("e1", "event", "F1", 1, LATE), ("e2", "event", "F1", 2, LATE), ("s1", "series", "F1", 2, LATE)],
                        "source_file string, feed string, fleet_id string, load_id long, arrived_at timestamp"),
     }
@@ -91,3 +92,21 @@ def test_samples_around_an_exceedance(spark, folder):
     # The event with an exceedance is one second into the operation, the samples are half a second apart.
     got = fleet_queries.event_series_context(spark, folder)
     assert rows(got, "series_id", "param_id", "delta_ms") == {("3", "2", d) for d in range(-1000, 1001, 500)}
+
+
+def test_aligned_series_hold_their_last_value(spark, folder):
+    values = [value for _, _, value in make_series(5, 0, 500, False, 1)]
+    got = series_queries.series_operation_alignment(spark, folder)
+    # The last sample, two seconds in, stands for five more seconds.
+    assert {(r.grid_ms, r.series_ids[0], r.param_ids[0], r["values"][0]) for r in got.collect()} == {
+        (1000 * second, "3", "2", values[min(2 * second, 4)]) for second in range(8)}
+
+
+def test_the_last_of_equal_offsets_counts_and_invalid_samples_do_not(spark):
+    merged = spark.createDataFrame(
+        [("F1", "a", 0, "2", "1", [-1500, 0, 0, 400, 9000], [True, True, True, False, True], [1.0, 2.0, 3.0, 4.0, 5.0]),
+         ("F1", "a", 0, "10", "1", [900], [True], [7.0])],
+        "fleet_id string, sn string, op_ms long, series_id string, param_id string, offsets array<int>, valid array<boolean>, values array<double>")
+    got = {r.grid_ms: dict(zip(r.series_ids, r["values"])) for r in series.align(merged).collect()}
+    expected = {-1000: {"2": 1.0}, 0: {"2": 3.0}} | {1000 * s: {"10": 7.0, "2": 3.0} for s in range(1, 6)}
+    assert got == expected | {1000 * s: {"2": 5.0} for s in range(9, 15)}
