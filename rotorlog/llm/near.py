@@ -120,11 +120,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                   .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
                        F.first("n_shingles").alias("size")), "shingle-sets")
     spread = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    stars = (spread.groupBy("bucket").agg(F.min_by(F.struct("node", "size"), "node").alias("hub"),
-                                          F.count("*").alias("members")).filter("members > 1"))
+    stars = (spread.groupBy("bucket").agg(
+        F.min_by(F.struct("node", "size"), "node").alias("hub"), F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+             .filter("members > 1"))
+    # Similar documents share many buckets; of those with the same members one will do.
+    stars = stars.groupBy("hub", "members", "x", "y").agg(F.min("bucket").alias("bucket"))
     members = saved(spread.join(stars, "bucket")
                     .select("bucket", "node", "size", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")),
                     "shingle-buckets")
+    # Only texts that share a bucket are compared, so only they are carried on.
+    shared = members.select(F.col("node").alias("doc")).distinct()
+    docs = saved(docs.join(shared.hint("merge"), "doc", "left_semi"), "near-texts")
     # Sets whose sizes differ more can't share enough of their union.
     fitting = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
 
