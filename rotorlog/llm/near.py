@@ -5,6 +5,10 @@ of ``BANDS * ROWS`` bins, whose smallest value is the signature; an empty bin
 copies a bin that a fixed random order of its own finds first, so that equal
 sets agree everywhere and similar sets agree in each bin as often as they are
 similar. Documents that agree in a whole band share a bucket.
+
+Stars find most links of a bucket. What they leave undecided is settled by an
+exact join on rare shingles: with all shingles in one order, two similar sets
+share one among the first few of each.
 """
 
 from __future__ import annotations
@@ -20,11 +24,14 @@ from pyspark.sql import functions as F
 
 from rotorlog.llm.components import components
 from rotorlog.llm.storage import saved
-from rotorlog.llm.words import scrambled, shingle_set, word_hashes, words_of
+from rotorlog.llm.words import pieces, scrambled, shingle_set, word_hashes, words_of
 
 BANDS, ROWS = 64, 8
 #: Further members that each undecided bucket compares with all others in one pass.
 HUBS = 8
+#: Cells in which texts are counted by shingle, to put rare shingles first, and the block in which they are added up.
+#: Shingles that share a cell only look more common than they are.
+CELLS, BLOCK_CELLS = 1 << 20, 1 << 14
 _LAST = (1 << 63) - 1
 _BINS = BANDS * ROWS
 _BIN_SHIFT = np.uint64(64 - (_BINS - 1).bit_length())
@@ -100,6 +107,88 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
             .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, share double, linked boolean"))
 
 
+def count_cells(docs: DataFrame, width: int) -> np.ndarray:
+    """For each cell, how many shingles of all texts fall into it; large counts are rounded down."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for text in batch["text"].cast(pa.binary()).to_pylist():
+                np.add.at(totals, _cells(shingle_set(word_hashes(words_of(text)), width)), 1)
+        blocks = np.minimum(totals, 65535).astype(np.uint16).reshape(-1, BLOCK_CELLS)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch({"block": pa.array(used, pa.int64()),
+                               "packed": pa.array([blocks[i].tobytes() for i in used], pa.binary())})
+
+    def add(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in rows:
+            for block, packed in zip(batch["block"].to_pylist(), batch["packed"].to_pylist()):
+                sums[block] = sums.get(block, 0) + np.frombuffer(packed, np.uint16).astype(np.int64)
+        yield pa.record_batch({"block": pa.array(list(sums), pa.int64()),
+                               "packed": pa.array([total.tobytes() for total in sums.values()], pa.binary())})
+
+    counts = np.zeros((CELLS // BLOCK_CELLS, BLOCK_CELLS), np.int64)
+    schema = "block long, packed binary"
+    for row in docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toLocalIterator():
+        counts[row.block] = np.frombuffer(row.packed, np.int64)
+    return counts.reshape(-1)
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(CELLS - 1)).astype(np.int64)
+
+
+def rare_shingles(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
+    """doc, component, size, shingle and rest of the first shingles of each set, from rare to common.
+
+    ``rest`` is how many shingles of the set come at or after this one. A set that
+    shares ``percent`` of a union holds at least that share of its own shingles in
+    common, so the first common one can't come later than those listed here.
+    Shingles that no other text holds are left out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            found, rests, sizes = [], [], []
+            for text in batch["text"].cast(pa.binary()).to_pylist():
+                own = shingle_set(word_hashes(words_of(text)), width)
+                held = shared.value[_cells(own)]
+                first = np.lexsort((own, held))[:len(own) - -(-percent * len(own) // 100) + 1]
+                common = held[first] > 1
+                found.append(own[first[common]])
+                rests.append(len(own) - np.flatnonzero(common))
+                sizes.append(len(own))
+            row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            yield pa.record_batch({
+                "doc": batch["doc"].take(pa.array(row)), "component": batch["component"].take(pa.array(row)),
+                "size": pa.array(np.array(sizes, np.int64)[row]), "shingle": pa.array(np.concatenate(found).view(np.int64)),
+                "rest": pa.array(np.concatenate(rests), pa.int64())})
+
+    return docs.select("doc", "component", "text").mapInArrow(
+        run, "doc long, component long, size long, shingle long, rest long")
+
+
+def undecided_pairs(placed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components of ``placed`` (node, component), with all that are similar enough among them."""
+    weights = placed.groupBy("component").agg(F.count("*").alias("weight"))
+    texts = docs.join(placed.select(F.col("node").alias("doc"), "component"), "doc")
+    rare = saved(rare_shingles(texts, count_cells(docs, width), width, percent), "rare-shingles")
+    # Of two components one isn't the shingle's largest, so only members outside that one look for partners.
+    largest = (rare.groupBy("shingle", "component").agg(F.lit(1)).join(weights, "component")
+               .groupBy("shingle").agg(F.max(F.struct("weight", "component")).alias("most"), F.count("*").alias("n"))
+               .filter("n > 1").select("shingle", F.col("most.component").alias("largest")))
+    rare = saved(rare.join(largest, "shingle"), "rare-shingles")
+    others = (rare.filter("component <> largest")
+              .select("shingle", F.col("doc").alias("other"), F.col("component").alias("other_component"),
+                      F.col("size").alias("other_size"), F.col("rest").alias("other_rest")))
+    # From their first common shingle on, two sets share no more than the smaller rest.
+    enough = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size"))
+    return (others.join(rare, "shingle").filter("component <> other_component").filter(enough)
+            .filter("component = largest or doc > other")
+            .select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -110,7 +199,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Equal sets are one node from the start. Each bucket then links its members
     to its smallest one: a star, not all pairs. Members that stay in different
     components meet ``HUBS`` further members of their bucket, in passes that end
-    when one finds no link between different components. A document without
+    when one finds no link between different components. An exact join then finds
+    every link that is left between members of such buckets. A document without
     words is linked with nothing. Rows with the same doc_id are one document;
     rows without doc_id come last, as one document without component_id.
     """
@@ -161,6 +251,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         if links.isEmpty():
             break
         found = saved(components(links.union(found.select("node", "component"))), "near-components")
+    undecided = saved(open_members.select("node", "component").distinct(), "undecided-sets")
+    if not undecided.isEmpty():
+        pairs = undecided_pairs(undecided, docs, width, percent)
+        links = saved(compared(pairs, docs, width, percent).filter("linked").select("a", "b"), "near-links")
+        if not links.isEmpty():
+            found = saved(components(links.union(found.select("node", "component"))), "near-components")
 
     labelled = (nodes.join(found, "node", "left")
                 .select("set_id", F.coalesce("component", "node").alias("component")))

@@ -148,6 +148,14 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty, width):
     assert len(got) == len(rows) and near.near_duplicates(empty).count() == 0
 
 
+def test_the_only_link_in_a_large_bucket_is_found(spark):
+    # All texts share most words, but only the two with few words of their own share 80 percent of their union.
+    shared, short = [f"s{i}" for i in range(80)], (700, 1100)
+    texts = [(n, " ".join(shared + [f"o{n}x{i}" for i in range(8 if n in short else 17)])) for n in range(1500)]
+    got = near.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 1, 80).collect()
+    assert {(r.doc_id, r.component_id) for r in got if r.doc_id != r.component_id} == {(1100, 700)}
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     used = mixing.mix(docs).collect()
     sizes, taken, target = Counter(), Counter(), {}
