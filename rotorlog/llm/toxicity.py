@@ -4,7 +4,7 @@ Each word's log-odds say how much likelier it is in documents labelled toxic,
 under a Dirichlet prior that pulls rare words towards the share of toxic
 documents. Less a constant drift, the scores of clean text fall on average, so a
 text's running sum rises only through passages of toxic words. One linear scan
-finds the best segment between any two new minima of the running sum.
+finds all maximal segments, also those after a stronger one.
 
 The best segment of a clean text follows an extreme-value law in its length;
 a text's score is the probability of the toxic label given how far its best
@@ -85,17 +85,25 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
 
 
 def segments(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and total of the best segment after each new minimum of the running sum."""
+    """Start, end and total of all maximal segments: the best one, and in turn those of what lies on either side of it."""
     sums = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
-    lowest = np.minimum.accumulate(sums)
-    starts = np.flatnonzero(np.concatenate([[True], lowest[1:] < lowest[:-1]]))
-    height = sums - lowest
-    best = np.maximum.reduceat(height, starts)
-    owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(sums))))
-    at_best = np.flatnonzero(height == best[owner])
-    ends = at_best[np.searchsorted(owner[at_best], np.arange(len(starts)))]
-    rising = best > 0
-    return starts[rising], ends[rising], best[rising]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], scores > 0, [False]])))
+    # Start, end, running sum at both, and the place of the nearest segment before it that starts from a lower sum.
+    held: list[tuple[int, int, float, float, int]] = []
+    for start, end, low, high in zip(*(x.tolist() for x in (edges[::2], edges[1::2], sums[edges[::2]], sums[edges[1::2]]))):
+        at = len(held) - 1
+        while True:
+            while at >= 0 and held[at][2] >= low:
+                at = held[at][4]
+            if at < 0 or held[at][3] >= high:
+                break
+            # The sum rises from that segment's start to this one's end, so they are one.
+            start, _, low, _, before = held[at]
+            del held[at:]
+            at = before
+        held.append((start, end, low, high, at))
+    starts, ends = np.array([h[:2] for h in held], np.int64).reshape(-1, 2).T
+    return starts, ends, sums[ends] - sums[starts]
 
 
 def best_segments(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -263,6 +263,18 @@ def test_segments_equal_all_ranges():
         assert all(scores[a:b].sum() == pytest.approx(t) for a, b, t in zip(starts, ends, totals))
 
 
+def test_segments_are_the_best_range_and_those_on_either_side():
+    def split(scores, at=0):
+        ranges = [(scores[i:j].sum(), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        total, i, j = max(ranges, default=(0, 0, 0))
+        return split(scores[:i], at) + [(at + i, at + j)] + split(scores[j:], at + j) if total > 0 else []
+
+    rng = np.random.default_rng(9)
+    for scores in [np.array([30.0, -20.0, 15.0]), *(rng.normal(-0.3, 1, rng.integers(0, 40)) for _ in range(100))]:
+        starts, ends, _ = toxicity.segments(scores)
+        assert list(zip(starts, ends)) == split(scores)
+
+
 def test_toxic_words_are_found_in_unseen_documents(spark, empty):
     rng = random.Random(7)
     # Insults made up for the test.
