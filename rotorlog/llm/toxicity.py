@@ -106,8 +106,11 @@ def segments(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, sums[ends] - sums[starts]
 
 
-def best_segments(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """doc_id, n_words, best (score of the best segment, 0 without one) and all rising segments of each text."""
+def best_segments(docs: DataFrame, lexicon: Lexicon, law: Calibration | None = None) -> DataFrame:
+    """doc_id, n_words, best (score of the best segment, 0 without one) and passages of each text.
+
+    ``passages`` holds all segments that are significant under ``law``, and none without a law.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,12 +118,14 @@ def best_segments(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             words, tops, passages = [], [], []
             for text in batch["text"].cast(pa.binary()).to_pylist():
                 scores = shared.value.scores(text)
-                starts, ends, totals = segments(scores)
+                sums = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
                 words.append(len(scores))
-                tops.append(float(totals.max()) if len(totals) else 0.0)
-                strong = totals >= max(4.0, 0.5 * tops[-1])
-                passages.append([{"first_word": int(a), "after_word": int(b), "total": float(t)}
-                                 for a, b, t in zip(starts[strong], ends[strong], totals[strong])])
+                tops.append(float((sums - np.minimum.accumulate(sums)).max()))
+                passages.append([])
+                # No segment beats the best one, so most clean texts need no list of segments.
+                if law and tops[-1] >= (needed := law.needed(len(scores))):
+                    passages[-1] = [{"first_word": a, "after_word": b, "total": t}
+                                    for a, b, t in zip(*(x.tolist() for x in segments(scores))) if t >= needed]
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": pa.array(words, pa.int64()),
                                    "best": pa.array(tops, pa.float64()),
                                    "passages": pa.array(passages, pa.list_(pa.struct([
@@ -153,6 +158,10 @@ class Calibration:
         """How often a clean text of this length has such a segment."""
         return -F.expm1(-F.exp(-self.excess()))
 
+    def needed(self, n_words: int) -> float:
+        """The total that a segment of a clean text of this length reaches with probability ``SIGNIFICANT``."""
+        return self.scale * (math.log(n_words + 1) - math.log(-math.log1p(-SIGNIFICANT))) + self.place
+
     def score(self) -> Column:
         return 1 / (1 + F.exp(-(F.lit(self.slope) * F.least(self.excess(), F.lit(_FAR)) + self.offset)))
 
@@ -206,9 +215,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learned: Column) -> DataF
     known = (labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & learned)
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     lexicon = learn_lexicon(docs.select("doc_id", "text").join(known.hint("merge"), "doc_id"))
-    found = saved(best_segments(docs, lexicon), "toxic-segments")
-    law = calibrate(found.select("doc_id", "best", "n_words").join(known, "doc_id"))
-    needed = law.scale * (F.log(F.col("n_words") + 1) - math.log(-math.log1p(-SIGNIFICANT))) + law.place
-    return found.select(
-        "doc_id", law.score().alias("score"), (law.score() >= 0.5).cast("int").alias("predicted"), "n_words",
-        F.filter("passages", lambda p: p["total"] >= needed).alias("passages"))
+    # What is significant is known only after a first scan, so a second one lists the passages.
+    found = saved(best_segments(docs, lexicon).select("doc_id", "best", "n_words"), "toxic-segments")
+    law = calibrate(found.join(known, "doc_id"))
+    return best_segments(docs, lexicon, law).select(
+        "doc_id", law.score().alias("score"), (law.score() >= 0.5).cast("int").alias("predicted"), "n_words", "passages")

@@ -275,6 +275,16 @@ def test_segments_are_the_best_range_and_those_on_either_side():
         assert list(zip(starts, ends)) == split(scores)
 
 
+def test_weaker_significant_passages_are_reported(spark):
+    # Insults made up for the test.
+    clean, bad = "aaa bbb ccc ddd " * 20, lambda n: "zorg " * n
+    docs = spark.createDataFrame([(i, clean + bad(20) + clean + bad(6) + clean if i % 5 == 0 else clean * 3) for i in range(200)],
+                                 "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
+    for r in toxicity.score_toxicity(docs, labels, F.lit(True)).collect():
+        assert [(p.first_word, p.after_word) for p in r.passages] == ([(80, 100), (180, 186)] if r.doc_id % 5 == 0 else [])
+
+
 def test_toxic_words_are_found_in_unseen_documents(spark, empty):
     rng = random.Random(7)
     # Insults made up for the test.
