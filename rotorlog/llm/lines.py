@@ -126,7 +126,7 @@ class LineIndex:
         self.references = spark.createDataFrame([], "key binary, doc long")
         self.repeated = spark.createDataFrame([], "key binary")
         self.filters = spark.createDataFrame([], "shard long, packed binary")
-        self.shards, self.room = 1, 0
+        self.shards, self.room, self.empty = 1, 0, True
 
     def _by_shard(self, keys: DataFrame):
         return keys.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(self.shards))).groupBy("shard")
@@ -158,11 +158,14 @@ class LineIndex:
         """Add a batch of documents that the index does not hold yet."""
         references = saved(references_of(docs), "line-references")
         keys = saved(references.groupBy("key").count(), "line-keys")
-        known = saved(self._maybe_known(keys).join(self.references.select("key"), "key", "left_semi"), "known-lines")
+        # An empty index knows no key, and its single shard would take all of them to one task.
+        known = (self.repeated.limit(0) if self.empty else
+                 saved(self._maybe_known(keys).join(self.references.select("key"), "key", "left_semi"), "known-lines"))
         new = keys.join(known, "key", "left_anti").select("key")
         self.references = self.references.union(references)
         self.repeated = self.repeated.union(keys.filter("count > 1").select("key")).union(known)
         added = keys.count()
+        self.empty = self.empty and not added
         if added > self.room:
             # Filters grow by being made anew from the references, with room for as many keys again.
             new = self.references.select("key").distinct()

@@ -117,6 +117,13 @@ def test_deleted_documents_give_their_lines_back(spark, docs, rows):
     assert {r.doc_id: r.text for r in index.deduplicated(docs).collect()} == kept_lines(rows)
 
 
+def test_an_empty_index_is_not_probed(spark, docs, monkeypatch):
+    index = lines.LineIndex(spark)
+    monkeypatch.setattr(index, "_maybe_known", lambda keys: pytest.fail("one task would read all keys"))
+    index.add(docs.limit(0))
+    index.add(docs)
+
+
 def test_cuckoo_filter_forgets_what_is_removed():
     keys = np.random.default_rng(1).integers(1 << 63, size=30_000).astype(np.uint64)
     held = lines.CuckooFilter.for_keys(10_000)
