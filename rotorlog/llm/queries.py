@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorlog.llm import bpe, fingerprints, language, lines, lm, mixing, near, neighbours, rans, toxicity
+from rotorlog.llm import (bpe, fingerprints, language, lines, lm, mixing, near, negatives, neighbours, prefixes, ranking,
+                          rans, toxicity)
 from rotorlog.llm.storage import new_folder
 from rotorlog.sources.feeds import read_input
 
@@ -78,3 +79,26 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vec_id, among all vectors."""
     return neighbours.nearest(read_input(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def mine_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh one counts as of the next label, as a wrong label would."""
+    vectors = read_input(spark, folder, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", shifted), F.col("vec_id") % 100 == 0)
+
+
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 2048
+
+
+def count_corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds what a model reads at once."""
+    counted = prefixes.count_tokens(read_input(spark, folder, "documents"), prefixes.read_tokenizer(), CONTEXT_TOKENS)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "n_fitting")
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best, to find where its text has leaked into the corpus."""
+    docs, items = (read_input(spark, folder, name) for name in ("documents", "benchmark"))
+    return ranking.search(docs, items, k=50)
