@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorlog.functions import codecs, keys
-from rotorlog.schemas import EVENT_FIELDS, NUM_SALTS, SERIES_FIELDS
+from rotorlog.schemas import DEFAULT_LAYOUT, EVENT_FIELDS, SERIES_FIELDS, KeyLayout
 from rotorlog.sources.feeds import parse_lines
 
 
@@ -29,17 +29,17 @@ def _first_error(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def _with_key(df: DataFrame, ident: str, offset: Column, num_salts: int) -> DataFrame:
+def _with_key(df: DataFrame, ident: str, offset: Column, layout: KeyLayout) -> DataFrame:
     """Salt, logical key, binary row key and bucket of rows that passed validation."""
     ok = F.col("error").isNull()
     hashed = keys.with_java_hash(df, F.when(ok, F.concat(F.col("fleet_id"), F.col("sn"))), "_entity_hash")
-    salt = keys.salt_of(F.col("_entity_hash"), num_salts)
+    salt = keys.salt_of(F.col("_entity_hash"), layout.num_salts)
     out = hashed.withColumns({"offset": F.when(ok, offset), "salt": F.when(ok, salt)}).drop("_entity_hash")
     out = out.withColumn("logical_key", F.when(ok, keys.logical_key("fleet_id", "sn", "op_ms", ident, "offset")))
-    return out.withColumns({"row_key": keys.row_key("salt", "logical_key"), "bucket": keys.bucket_of("salt")})
+    return out.withColumns({"row_key": keys.row_key("salt", "logical_key"), "bucket": keys.bucket_of("salt", layout.regions, layout.salts_per_region)})
 
 
-def classify_event_lines(lines_with_manifest: DataFrame, num_salts: int = NUM_SALTS) -> DataFrame:
+def classify_event_lines(lines_with_manifest: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Classify and key event lines that already carry fleet_id and load_id.
 
     Returns every input line with ``is_header`` and ``error``; ``error`` is
@@ -57,12 +57,12 @@ def classify_event_lines(lines_with_manifest: DataFrame, num_salts: int = NUM_SA
         ("separator_in_key", _has_bar("fleet_id", "sn", "event_id")),
     ])
     parsed = parsed.withColumn("error", F.when(~F.col("is_header"), error))
-    return _with_key(parsed, "event_id", F.col("event_ms") - F.col("op_ms"), num_salts)
+    return _with_key(parsed, "event_id", F.col("event_ms") - F.col("op_ms"), layout)
 
 
-def key_event_lines(lines_with_manifest: DataFrame, num_salts: int = NUM_SALTS) -> DataFrame:
+def key_event_lines(lines_with_manifest: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Every non-header event line, keyed or marked with its first failed check."""
-    return classify_event_lines(lines_with_manifest, num_salts).filter(~F.col("is_header"))
+    return classify_event_lines(lines_with_manifest, layout).filter(~F.col("is_header"))
 
 
 def decode_payloads(parsed: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def decode_payloads(parsed: DataFrame) -> DataFrame:
     return out.drop("_valid", "_offset", "_value")
 
 
-def classify_series_lines(lines_with_manifest: DataFrame, num_salts: int = NUM_SALTS) -> DataFrame:
+def classify_series_lines(lines_with_manifest: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Classify, decode and key series lines that already carry fleet_id and load_id.
 
     Returns every input line with ``is_header`` and ``error``. Payloads are
@@ -115,12 +115,12 @@ def classify_series_lines(lines_with_manifest: DataFrame, num_salts: int = NUM_S
         ("separator_in_key", _has_bar("fleet_id", "sn", "series_id")),
     ])
     parsed = parsed.withColumn("error", F.when(~F.col("is_header"), error))
-    return _with_key(parsed, "series_id", F.col("first_offset"), num_salts)
+    return _with_key(parsed, "series_id", F.col("first_offset"), layout)
 
 
-def key_series_lines(lines_with_manifest: DataFrame, num_salts: int = NUM_SALTS) -> DataFrame:
+def key_series_lines(lines_with_manifest: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Every non-header series line, decoded and keyed or marked with its first failed check."""
-    return classify_series_lines(lines_with_manifest, num_salts).filter(~F.col("is_header"))
+    return classify_series_lines(lines_with_manifest, layout).filter(~F.col("is_header"))
 
 
 def rejects_of(keyed: DataFrame) -> DataFrame:

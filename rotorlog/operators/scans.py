@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rotorlog.functions import keys
 from rotorlog.operators.ordering import with_global_position
-from rotorlog.schemas import NUM_BUCKETS, NUM_SALTS, SALTS_PER_BUCKET
+from rotorlog.schemas import DEFAULT_LAYOUT, NUM_SALTS, KeyLayout
 from rotorlog.sources.store import KeyedTable
 
 
@@ -29,24 +29,19 @@ def prefix_successor(prefix: bytes) -> bytes | None:
     return bytes(p)
 
 
-def _bucket_of_key(key: bytes) -> int:
-    salt = int.from_bytes(key[:2].ljust(2, b"\x00"), "big")
-    return min(salt // SALTS_PER_BUCKET, NUM_BUCKETS - 1)
-
-
-def range_predicate(start: bytes | None, stop: bytes | None) -> Column:
+def range_predicate(start: bytes | None, stop: bytes | None, layout: KeyLayout = DEFAULT_LAYOUT) -> Column:
     """``start <= row_key < stop`` with empty or None bounds open, plus the bucket range."""
     cond = F.lit(True)
     if start:
-        cond = cond & (F.col("row_key") >= F.lit(bytearray(start))) & (F.col("bucket") >= _bucket_of_key(start))
+        cond = cond & (F.col("row_key") >= F.lit(bytearray(start))) & (F.col("bucket") >= layout.bucket_of_key(start))
     if stop:
-        last_bucket = _bucket_of_key(stop)
+        last_bucket = layout.bucket_of_key(stop)
         cond = cond & (F.col("row_key") < F.lit(bytearray(stop))) & (F.col("bucket") <= last_bucket)
     return cond
 
 
-def prefix_predicate(prefix: bytes) -> Column:
-    return range_predicate(prefix, prefix_successor(prefix)) if prefix else F.lit(True)
+def prefix_predicate(prefix: bytes, layout: KeyLayout = DEFAULT_LAYOUT) -> Column:
+    return range_predicate(prefix, prefix_successor(prefix), layout) if prefix else F.lit(True)
 
 
 def with_key_rank(df: DataFrame, name: str = "key_rank") -> DataFrame:
@@ -60,12 +55,12 @@ def with_key_rank(df: DataFrame, name: str = "key_rank") -> DataFrame:
 
 def scan_range(table: KeyedTable, start: bytes | None, stop: bytes | None) -> DataFrame:
     """Visible rows with ``start <= row_key < stop``."""
-    return table.visible(range_predicate(start, stop))
+    return table.visible(range_predicate(start, stop, table.layout))
 
 
 def scan_prefix(table: KeyedTable, prefix: bytes) -> DataFrame:
     """Visible rows whose row key starts with ``prefix``."""
-    return table.visible(prefix_predicate(prefix))
+    return table.visible(prefix_predicate(prefix, table.layout))
 
 
 def key_matches(pattern: str) -> Column:
@@ -80,7 +75,7 @@ def filter_key_regex(df: DataFrame, pattern: str) -> DataFrame:
 
 def get_row(table: KeyedTable, key: bytes) -> DataFrame:
     """The visible row whose key equals ``key`` exactly, or nothing."""
-    cond = (F.col("row_key") == F.lit(bytearray(key))) & (F.col("bucket") == _bucket_of_key(key))
+    cond = (F.col("row_key") == F.lit(bytearray(key))) & (F.col("bucket") == table.layout.bucket_of_key(key))
     return table.visible(cond)
 
 
@@ -111,8 +106,8 @@ def scan_entity(table: KeyedTable, fleet_id: str, sn: str, since_ms: int | None,
     the future, so text order of the reversed time matches numeric order and the
     window is a contiguous key range. The exact ``op_ms`` test guards the ends.
     """
-    lo, hi = entity_bounds(fleet_id, sn, since_ms, until_ms, table.num_salts)
-    cond = range_predicate(lo, hi) & (F.col("fleet_id") == fleet_id) & (F.col("sn") == sn)
+    lo, hi = entity_bounds(fleet_id, sn, since_ms, until_ms, table.layout.num_salts)
+    cond = range_predicate(lo, hi, table.layout) & (F.col("fleet_id") == fleet_id) & (F.col("sn") == sn)
     if since_ms is not None:
         cond = cond & (F.col("op_ms") >= since_ms)
     if until_ms is not None:

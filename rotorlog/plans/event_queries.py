@@ -87,7 +87,7 @@ def load_event_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_event_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every event load batch in turn onto one table and return the final visible rows."""
-    table, _ = replay_loads(Warehouse.of(spark, folder), "event")
+    table = replay_loads(Warehouse.of(spark, folder), "event")
     return table.visible().select(*schemas.EVENT_TABLE_COLUMNS)
 
 
@@ -136,7 +136,7 @@ def scan_key_range(spark: SparkSession, folder: str) -> DataFrame:
 def scan_key_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of one aircraft, found by their shared key prefix."""
     table = Warehouse.of(spark, folder).events
-    found = scans.scan_prefix(table, keys.entity_prefix(ENTITY_FLEET, ENTITY_SN, table.num_salts))
+    found = scans.scan_prefix(table, keys.entity_prefix(ENTITY_FLEET, ENTITY_SN, table.layout.num_salts))
     return scans.with_key_rank(found.select("row_key", "op_ms", "event_id", "offset"))
 
 

@@ -1,26 +1,28 @@
 """Bulk loads: landing lines to keyed tables, bad lines to quarantine.
 
-A load reads landing lines with their manifest rows, keys them, writes the
-rejected lines to the quarantine and the good rows to the keyed table. Both
-writes are partitioned by a batch label and replace that batch's earlier
-output, so a load that is retried or restarted part way leaves the same
-result as one clean run. Line counts come from observed metrics of the
-quarantine write, which sees every line, so they cost no extra pass.
+A load reads landing lines with their manifest rows, keys them, and writes the
+rejected lines to the quarantine and the good rows to the keyed table. One commit
+makes both visible in place of all that an earlier run of the same batch wrote, so a
+load that is retried, corrected or restarted part way leaves what one clean run
+would. A load with lines of a file that the manifest doesn't list fails and changes
+nothing.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rotorlog import schemas
 from rotorlog.operators import keying
-from rotorlog.sources.feeds import manifest_for, with_manifest
+from rotorlog.sources.commits import State
+from rotorlog.sources.feeds import lines_of_feed
 from rotorlog.sources.store import KeyedTable
 
 EVENT_TABLE_SCHEMA = T.StructType(
@@ -44,17 +46,10 @@ SERIES_TABLE_SCHEMA = T.StructType([
     T.StructField("truncated", T.BooleanType()),
 ])
 
-QUARANTINE_SCHEMA = T.StructType(list(schemas.REJECTS_SCHEMA.fields) + [
-    T.StructField("load_id", T.LongType()),
-    T.StructField("batch", T.StringType()),
-])
-
-
 @dataclass(frozen=True)
-class LoadReport:
-    """Line counts of one load run."""
+class LineCounts:
+    """Lines of one load batch."""
 
-    batch: str
     lines: int
     headers: int
     rejected: int
@@ -64,85 +59,93 @@ class LoadReport:
         return self.lines - self.headers - self.rejected
 
 
-def event_table(spark: SparkSession, path: str, num_salts: int = schemas.NUM_SALTS) -> KeyedTable:
-    return KeyedTable(spark, path, EVENT_TABLE_SCHEMA, tuple(schemas.EVENT_VERSION_ORDER), num_salts)
+@dataclass(frozen=True)
+class LoadReport:
+    """What one load run read, by load_id."""
 
+    batch: str
+    loads: dict[int, LineCounts]
+
+    @property
+    def total(self) -> LineCounts:
+        return LineCounts(*(sum(getattr(c, name) for c in self.loads.values()) for name in ("lines", "headers", "rejected")))
 
-def series_table(spark: SparkSession, path: str, num_salts: int = schemas.NUM_SALTS) -> KeyedTable:
-    return KeyedTable(spark, path, SERIES_TABLE_SCHEMA, tuple(schemas.SERIES_VERSION_ORDER), num_salts)
 
+def event_table(spark: SparkSession, path: str, layout: schemas.KeyLayout = schemas.DEFAULT_LAYOUT) -> KeyedTable:
+    return KeyedTable(spark, path, "event", EVENT_TABLE_SCHEMA, tuple(schemas.EVENT_VERSION_ORDER), layout)
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Rejected lines, once each even if several batches reported the same line."""
-    q = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
-    return q.dropDuplicates(["source_file", "line_no"]).select("source_file", "line_no", "error", "line", "load_id")
 
+def series_table(spark: SparkSession, path: str, layout: schemas.KeyLayout = schemas.DEFAULT_LAYOUT) -> KeyedTable:
+    return KeyedTable(spark, path, "series", SERIES_TABLE_SCHEMA, tuple(schemas.SERIES_VERSION_ORDER), layout)
 
-def write_quarantine(classified: DataFrame, path: str, batch: str, name: str) -> LoadReport:
-    obs = Observation(f"{name}_{uuid.uuid4().hex}")
-    observed = classified.observe(
-        obs,
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("is_header").cast("long")).alias("headers"),
-        F.sum(F.col("error").isNotNull().cast("long")).alias("rejected"),
-    )
-    rejects = (observed.filter(F.col("error").isNotNull())
-               .select("source_file", "line_no", "error", "line", "load_id")
-               .withColumn("batch", F.lit(batch)))
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch").parquet(path))
-    m = obs.get
-    return LoadReport(batch, int(m.get("lines") or 0), int(m.get("headers") or 0), int(m.get("rejected") or 0))
 
+#: Load batches that are written side by side when a table catches up; each keeps few of a cluster's cores busy.
+LOADS_AT_ONCE = 4
 
-def load_event_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-                     batch: str) -> LoadReport:
-    """Load event landing lines into ``table`` as batch ``batch``.
+_CLASSIFY = {"event": keying.classify_event_lines, "series": keying.classify_series_lines}
 
-    ``lines`` holds (source_file, line_no, line); ``manifest`` is the file
-    manifest. The lines are parsed and keyed once and persisted (memory,
-    spilling to disk); the quarantine write (which also counts lines) and the
-    table write, whose one shuffle on row_key keeps the winning version of
-    each key within the batch, both read that. A lost executor only costs
-    recomputing its own partitions.
+
+@dataclass(frozen=True)
+class StagedLoad:
+    """A load that is written but doesn't count yet."""
+
+    table: KeyedTable
+    report: LoadReport
+    rows: str
+    rejects: str | None
+
+    def put_into(self, state: State) -> State:
+        """``state`` with this load in place of what its batch held before."""
+        state = state.with_batch(self.table.name, self.report.batch, self.rows)
+        return state.with_batch(self.table.rejects_name, self.report.batch, self.rejects)
+
+
+def _counts(classified: DataFrame) -> dict[int, LineCounts]:
+    """Line counts per load: one small row for each load of the batch. Fails on unlisted files."""
+    rows = classified.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("is_header").alias("headers"),
+        F.count_if(F.col("error").isNotNull()).alias("rejected"),
+        F.min("source_file").alias("file")).collect()
+    for row in rows:
+        if row.load_id is None:
+            raise ValueError(f"the manifest doesn't list {row.file}")
+    return {row.load_id: LineCounts(row.lines, row.headers, row.rejected) for row in rows}
+
+
+def _quarantined(classified: DataFrame) -> DataFrame:
+    """Rejected lines as stored: equal lines of a file become one row unless line numbers tell them apart."""
+    found = classified.filter(F.col("error").isNotNull()).groupBy(
+        "source_file", "line_no", "error", "line", "load_id", "batch").agg(F.count(F.lit(1)).alias("copies"))
+    return found.withColumn("copies", F.when(F.col("line_no").isNull(), F.col("copies")).otherwise(F.lit(1)))
+
+
+def stage_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, batch: str) -> StagedLoad:
+    """Write the rows and rejects of ``lines`` as batch ``batch`` without making them count.
+
+    ``lines`` holds (source_file, line_no, line); ``manifest`` is the file manifest, and
+    lines of its other feeds are left out. The lines are parsed and keyed once and
+    persisted (memory, spilling to disk) for the counts, the quarantine and the table
+    write, whose one shuffle on row_key picks the winning version of each key. A lost
+    executor only costs recomputing its own partitions.
     """
-    joined = with_manifest(lines, manifest_for(manifest, "event"))
-    classified = keying.classify_event_lines(joined, table.num_salts)
-    keep = ["source_file", "line_no", "is_header", "error"] + EVENT_TABLE_SCHEMA.fieldNames()
+    classified = _CLASSIFY[table.name](lines_of_feed(lines, manifest, table.name), table.layout)
+    keep = ["source_file", "line_no", "is_header", "error", *table.schema.fieldNames()]
     # The raw line is only needed for quarantine rows; good rows drop it early.
-    slim = classified.select(*dict.fromkeys(keep), F.when(F.col("error").isNotNull(), F.col("line")).alias("line"))
-    slim = slim.persist(StorageLevel.MEMORY_AND_DISK)
+    slim = classified.select(*dict.fromkeys(keep), F.when(F.col("error").isNotNull(), F.col("line")).alias("line"),
+                             F.lit(batch).alias("batch")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        report = write_quarantine(slim, quarantine_path, batch, f"event_load_{batch}")
-        table.write_batch(keying.good_of(slim), batch)
+        report = LoadReport(batch, _counts(slim))
+        rejects = table.stage_rejects(_quarantined(slim)) if report.total.rejected else None
+        return StagedLoad(table, report, table.stage(keying.good_of(slim)), rejects)
     finally:
         slim.unpersist()
-    return report
 
 
-def _series_classified(lines: DataFrame, manifest: DataFrame, num_salts: int) -> DataFrame:
-    joined = with_manifest(lines, manifest_for(manifest, "series"))
-    classified = keying.classify_series_lines(joined, num_salts)
-    keep = ["source_file", "line_no", "load_id", "is_header", "error"] + SERIES_TABLE_SCHEMA.fieldNames()
-    # The raw line is only needed for quarantine rows; good rows drop it early.
-    return classified.select(*dict.fromkeys(keep), F.when(F.col("error").isNotNull(), F.col("line")).alias("line"))
-
-
-def load_series_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-                      batch: str) -> LoadReport:
-    """Load series landing lines into ``table`` as batch ``batch``.
-
-    Inflating payloads is the costly step, so the decoded lines are persisted
-    once (memory, spilling to disk) and both the quarantine and the table write
-    read them. A lost executor only costs recomputing its own partitions.
-    """
-    classified = _series_classified(lines, manifest, table.num_salts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = write_quarantine(classified, quarantine_path, batch, f"series_load_{batch}")
-        table.write_batch(keying.good_of(classified), batch)
-    finally:
-        classified.unpersist()
-    return report
+def load_lines(lines: DataFrame, manifest: DataFrame, table: KeyedTable, batch: str) -> LoadReport:
+    """Load landing lines of the table's feed as batch ``batch``; see ``stage_lines``."""
+    staged = stage_lines(lines, manifest, table, batch)
+    table.log.commit(staged.put_into)
+    return staged.report
 
 
 def load_files_of(manifest: DataFrame, feed: str, load_id: int) -> list[str]:
@@ -151,27 +154,40 @@ def load_files_of(manifest: DataFrame, feed: str, load_id: int) -> list[str]:
     return sorted(r.source_file for r in rows)
 
 
-def load_ids(manifest: DataFrame, feed: str) -> list[int]:
-    """Load batch ids of a feed in increasing order."""
-    rows = manifest.filter(F.col("feed") == feed).select("load_id").distinct().collect()
-    return sorted(int(r.load_id) for r in rows)
+def load_ids(manifest: DataFrame, feed: str | None = None) -> list[int]:
+    """Load batch ids of a feed, or of both, in increasing order."""
+    files = manifest if feed is None else manifest.filter(F.col("feed") == feed)
+    return sorted(int(r.load_id) for r in files.select("load_id").distinct().collect())
 
 
 def batch_label(load_id: int) -> str:
     return f"load-{load_id}"
 
 
-def apply_load(lines: DataFrame, manifest: DataFrame, table: KeyedTable, quarantine_path: str,
-               feed: str, load_id: int) -> LoadReport:
-    """Apply one load batch onto an existing table.
+def stage_load(lines: DataFrame, manifest: DataFrame, table: KeyedTable, load_id: int) -> StagedLoad:
+    """Write one load batch of the table's feed without making it count.
+
+    Only the batch's own files are read: the file filter reaches the Parquet scan.
+    """
+    files = load_files_of(manifest, table.name, load_id)
+    return stage_lines(lines.filter(F.col("source_file").isin(files)), manifest.filter(F.col("load_id") == load_id),
+                       table, batch_label(load_id))
+
+
+def apply_load(lines: DataFrame, manifest: DataFrame, table: KeyedTable, load_id: int) -> LoadReport:
+    """Apply one load batch onto an existing table; keys it repeats take its rows at read time."""
+    staged = stage_load(lines, manifest, table, load_id)
+    table.log.commit(staged.put_into)
+    return staged.report
+
+
+def apply_loads(lines: DataFrame, manifest: DataFrame, table: KeyedTable, ids: list[int]) -> Iterator[LoadReport]:
+    """Apply load batches in the order given, one commit each.
 
-    Only the batch's own files are read (the file filter reaches the Parquet
-    scan), and only the (bucket, batch) partitions that the batch's rows fall
-    in are written; keys it repeats take its rows at read time. Applying the
-    same batch again rewrites the same partitions with the same rows.
+    What a batch writes doesn't depend on the table, so the next ones are written while
+    one waits for its turn. Stopping half way leaves whole batches only.
     """
-    files = load_files_of(manifest, feed, load_id)
-    batch_lines = lines.filter(F.col("source_file").isin(files))
-    batch_manifest = manifest.filter(F.col("load_id") == load_id)
-    loader = load_event_lines if feed == "event" else load_series_lines
-    return loader(batch_lines, batch_manifest, table, quarantine_path, batch_label(load_id))
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        for staged in pool.map(lambda load_id: stage_load(lines, manifest, table, load_id), ids):
+            table.log.commit(staged.put_into)
+            yield staged.report

@@ -71,7 +71,7 @@ def load_series_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_series_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every series load batch in turn onto one table and return the final visible rows."""
-    table, _ = replay_loads(Warehouse.of(spark, folder), "series")
+    table = replay_loads(Warehouse.of(spark, folder), "series")
     return table.visible().select(*schemas.SERIES_TABLE_COLUMNS)
 
 

@@ -61,8 +61,6 @@ class Warehouse:
         self.root = f"{work_dir(spark)}/rotorlog/inputs-{digest}"
         self._events: KeyedTable | None = None
         self._series: KeyedTable | None = None
-        self.event_quarantine: str | None = None
-        self.series_quarantine: str | None = None
         self.reports: dict[str, loads.LoadReport] = {}
         self.search_index = None
 
@@ -82,23 +80,16 @@ class Warehouse:
 
     def load_events(self) -> KeyedTable:
         """Load every event landing file into a new event table, in one job."""
-        base = self.fresh_dir("event")
-        table = loads.event_table(self.spark, f"{base}/table")
-        quarantine = f"{base}/quarantine"
-        self.reports["event"] = loads.load_event_lines(
-            self.input("event_lines"), self.input("feed_files"), table, quarantine, "full")
-        self._events, self.event_quarantine = table, quarantine
-        self.search_index = None
+        table = loads.event_table(self.spark, self.fresh_dir("event"))
+        self.reports["event"] = loads.load_lines(self.input("event_lines"), self.input("feed_files"), table, "full")
+        self._events, self.search_index = table, None
         return table
 
     def load_series(self) -> KeyedTable:
         """Load every series landing file into a new series table, in one job."""
-        base = self.fresh_dir("series")
-        table = loads.series_table(self.spark, f"{base}/table")
-        quarantine = f"{base}/quarantine"
-        self.reports["series"] = loads.load_series_lines(
-            self.input("series_lines"), self.input("feed_files"), table, quarantine, "full")
-        self._series, self.series_quarantine = table, quarantine
+        table = loads.series_table(self.spark, self.fresh_dir("series"))
+        self.reports["series"] = loads.load_lines(self.input("series_lines"), self.input("feed_files"), table, "full")
+        self._series = table
         return table
 
     @property
@@ -116,27 +107,21 @@ class Warehouse:
             return self._series
 
     def event_rejects(self) -> DataFrame:
-        self.events
-        return loads.read_quarantine(self.spark, self.event_quarantine)
+        return self.events.rejects()
 
     def series_rejects(self) -> DataFrame:
-        self.series
-        return loads.read_quarantine(self.spark, self.series_quarantine)
+        return self.series.rejects()
 
 
-def replay_loads(wh: Warehouse, feed: str) -> tuple[KeyedTable, str]:
+def replay_loads(wh: Warehouse, feed: str) -> KeyedTable:
     """Build a new table by applying every load batch of ``feed`` in increasing load_id order.
 
-    Each batch is one run onto the table the earlier runs left, as a
-    scheduled incremental load would apply it. Returns the table and its
-    quarantine folder.
+    Each batch is one run onto the table the earlier runs left, as a scheduled
+    incremental load would apply it.
     """
-    base = wh.fresh_dir(f"{feed}-incremental")
     make = loads.event_table if feed == "event" else loads.series_table
-    table = make(wh.spark, f"{base}/table")
-    quarantine = f"{base}/quarantine"
-    lines = wh.input("event_lines" if feed == "event" else "series_lines")
-    manifest = wh.input("feed_files")
-    for load_id in loads.load_ids(manifest, feed):
-        loads.apply_load(lines, manifest, table, quarantine, feed, load_id)
-    return table, quarantine
+    table = make(wh.spark, wh.fresh_dir(f"{feed}-incremental"))
+    lines, manifest = wh.input(f"{feed}_lines"), wh.input("feed_files")
+    for _ in loads.apply_loads(lines, manifest, table, loads.load_ids(manifest, feed)):
+        pass
+    return table

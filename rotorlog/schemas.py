@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 # Positional fields of an event feed line, in feed order.
@@ -26,6 +28,9 @@ SERIES_CELLS = [
     ("D", "valid_bytes"), ("T", "offset_bytes"), ("V", "value_bytes"),
 ]
 
+# Stored cells of a row of each table.
+CELLS_PER_ROW = {"event": len(EVENT_FIELDS), "series": len(SERIES_CELLS)}
+
 # Column family of every cell.
 FAMILY = "f"
 
@@ -34,6 +39,29 @@ NUM_SALTS = 100
 SALTS_PER_BUCKET = 10
 NUM_BUCKETS = 10
 
+
+@dataclass(frozen=True)
+class KeyLayout:
+    """How a table spreads its keys: so many regions (buckets), each of so many salts."""
+
+    regions: int = NUM_BUCKETS
+    salts_per_region: int = SALTS_PER_BUCKET
+
+    def __post_init__(self):
+        if self.regions < 1 or self.salts_per_region < 1 or self.num_salts > 32767:
+            raise ValueError("a layout has at least 1 region and 1 salt, and at most 32767 salts")
+
+    @property
+    def num_salts(self) -> int:
+        return self.regions * self.salts_per_region
+
+    def bucket_of_key(self, key: bytes) -> int:
+        """Region of a row key, from its first two bytes."""
+        return min(int.from_bytes(key[:2].ljust(2, b"\x00"), "big") // self.salts_per_region, self.regions - 1)
+
+
+DEFAULT_LAYOUT = KeyLayout()
+
 # Third field of a header line.
 HEADER_MARK = "OPTIME"
 
@@ -70,6 +98,14 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Quarantine rows as stored; ``copies`` counts equal lines of a file whose lines have no number.
+QUARANTINE_SCHEMA = T.StructType([
+    *REJECTS_SCHEMA.fields,
+    T.StructField("load_id", T.LongType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("copies", T.LongType()),
+])
+
 # Search document mapping: (table column, document field, document type), as the
 # indexer's row-to-document mapping declares it.
 DOCUMENT_MAPPING = [

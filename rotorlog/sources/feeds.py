@@ -8,8 +8,11 @@ unquoted or inferred, so the text stays exactly as delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rotorlog.schemas import EVENT_FIELDS, HEADER_MARK, SERIES_FIELDS
 
@@ -29,14 +32,31 @@ def with_manifest(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Attach fleet_id, load_id and arrived_at of each line's landing file.
 
     The manifest has one row per file. Lines of a file that it doesn't list are
-    left out; ``unlisted_files`` finds those files.
+    left out; loads don't accept such files.
     """
     return lines.join(manifest, "source_file", "inner")
 
 
-def unlisted_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Files that lines come from and the manifest doesn't list."""
-    return lines.select("source_file").distinct().join(manifest, "source_file", "left_anti")
+def lines_of_feed(lines: DataFrame, manifest: DataFrame, feed: str) -> DataFrame:
+    """Lines of one feed with fleet_id, load_id and arrived_at; those of unlisted files come along without them."""
+    files = manifest.select("source_file", "feed", "fleet_id", "load_id", "arrived_at")
+    joined = lines.join(files, "source_file", "left")
+    return joined.filter(F.coalesce(F.col("feed") == feed, F.lit(True))).drop("feed")
+
+
+def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Lines of all text files below ``folder``, in the columns of a table of lines.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``. A line ends at a line feed, a
+    carriage return or both. ``source_file`` is the file's path below ``folder``.
+    Large files are read in parts, so lines have no number.
+    """
+    path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    # Spark gives paths with percent signs for special characters; a plus sign stands for itself.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring(file_path, F.instr(file_path, path) + len(path), F.length(file_path))
+    return (reader.option("recursiveFileLookup", "true").text(folder)
+            .select(below.alias("source_file"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")))
 
 
 def split_fields(line: Column | str) -> Column:

@@ -81,14 +81,14 @@ def loaded(spark, tmp_path_factory):
     manifest = spark.createDataFrame([("s.tsv", "series", "F1", 7, None)],
                                      "source_file string, feed string, fleet_id string, load_id bigint, arrived_at timestamp")
     table = loads.series_table(spark, f"{root}/table")
-    report = loads.load_series_lines(df, manifest, table, f"{root}/quarantine", "full")
+    report = loads.load_lines(df, manifest, table, "full")
     return table, expected, report, root
 
 
 def test_load_report_and_rejects(spark, loaded):
     table, _, report, root = loaded
-    assert (report.lines, report.headers, report.rejected) == (16, 1, 2)
-    rejects = {r.error for r in loads.read_quarantine(spark, f"{root}/quarantine").collect()}
+    assert report.loads == {7: loads.LineCounts(16, 1, 2)}
+    rejects = {r.error for r in table.rejects().collect()}
     assert rejects == {"bad_payload", "short_offsets"}
     rows = table.visible().collect()
     assert len(rows) == 9 + 3

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rotorlog.functions import keys
 from rotorlog.operators import scans
 from rotorlog.plans import catalog, loads
+from rotorlog.schemas import KeyLayout
 
 
 def _rows(spark, items):
@@ -88,15 +89,16 @@ def test_another_session_opens_a_named_table_by_its_own_layout(spark, scratch):
              for i in range(30)]  # made up
     manifest = spark.createDataFrame([("a", "event", "F1", 1, None)], "source_file string, feed string, fleet_id string, "
                                      "load_id long, arrived_at timestamp")
-    created = catalog.create_table(spark, scratch, "june", "event", num_salts=50)
+    created = catalog.create_table(spark, scratch, "F1", "june", "event", KeyLayout(10, 5))
     assert created.visible().count() == 0
-    loads.load_event_lines(spark.createDataFrame(lines, "source_file string, line_no long, line string"), manifest,
-                           created, f"{scratch}/rejects", "full")
-    table = catalog.open_table(spark.newSession(), scratch, "june")
-    assert table.num_salts == 50
+    loads.load_lines(spark.createDataFrame(lines, "source_file string, line_no long, line string"), manifest, created, "full")
+    table = catalog.open_table(spark.newSession(), scratch, "F1", "june")
+    assert table.layout.num_salts == 50
     assert table.visible().agg(F.max("salt")).first()[0] == keys.salt_py("F1tail_num_000009", 50)
     assert scans.scan_entity(table, "F1", "tail_num_000009", None, None).count() == 30
     key = bytes(table.visible().agg(F.min("row_key")).first()[0])
     assert scans.get_row(table, key).count() == 1
     with pytest.raises(Exception, match="(?i)exist"):
-        catalog.create_table(spark, scratch, "june", "event")
+        catalog.create_table(spark, scratch, "F1", "june", "event")
+    assert catalog.open_table(spark, scratch, "F1", "june").layout == KeyLayout(10, 5)
+    assert table.visible().count() == 30

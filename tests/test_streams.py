@@ -23,8 +23,7 @@ def _manifest(spark, *names):
 
 def _run(spark, scratch, landing, manifest, checkpoint):
     table = loads.event_table(spark, f"{scratch}/table")
-    start_ingest(spark, f"{scratch}/{landing}", manifest, table, f"{scratch}/quarantine", f"{scratch}/{checkpoint}",
-                 "event").awaitTermination()
+    start_ingest(spark, f"{scratch}/{landing}", manifest, table, f"{scratch}/{checkpoint}").awaitTermination()
     return table.visible().count()
 
 
