@@ -1,10 +1,14 @@
-"""Keeping keyed tables in order: merging their writes, and taking files back out."""
+"""Keeping keyed tables in order: whole batches in, writes merged, files taken back out."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorlog.sources.commits import State
+from rotorlog.plans import loads
+from rotorlog.sources.commits import State, Write
 from rotorlog.sources.store import KeyedTable
 from rotorlog.streaming.index import LiveIndex
 
@@ -54,3 +58,27 @@ def withdraw_files(table: KeyedTable, files: list[str]) -> bool:
 
     table.log.commit(change)
     return bool(rows or rejects)
+
+
+def ingest_batches(lines: dict[str, DataFrame], manifest: DataFrame, tables: list[KeyedTable], index: LiveIndex,
+                   ids: list[int]) -> None:
+    """Take in load batches of all feeds in the order given.
+
+    ``tables`` share a folder, and so does ``index``, which is one of an event table. One
+    commit per batch switches all of them, so a batch that stopped part way left no
+    trace and can be run again, and so can a finished one. The next batches are written while
+    one waits for its turn.
+    """
+    def stage(load_id: int) -> tuple[list[loads.StagedLoad], list[Write]]:
+        staged = [loads.stage_load(lines[table.name], manifest, table, load_id) for table in tables]
+        return staged, [index.stage(Write(load.rows, (load.report.batch,))) for load in staged if load.table.name == index.table.name]
+
+    def switch(state: State, staged: list[loads.StagedLoad], documents: list[Write]) -> State:
+        for load in staged:
+            state = load.put_into(state)
+        return index.put_into(state, documents, state.of(index.table.name))
+
+    index.sync()
+    with ThreadPoolExecutor(loads.LOADS_AT_ONCE) as pool:
+        for staged, documents in pool.map(stage, ids):
+            index.table.log.commit(lambda state: switch(state, staged, documents))

@@ -275,6 +275,56 @@ GROUP BY feed, line HAVING count(*) > 1
 """
 
 
+# The event table as if files that were sent again had never come.
+WITHDRAW_LANDING_FILES = EVENT_TABLE.replace("FROM keyed", "FROM keyed WHERE NOT contains(source_file, 'evt_resend_')") + """
+SELECT * FROM event_table
+"""
+
+# The event table with its keys spread over 10 regions of 5 salts.
+NAMED_EVENT_TABLE = EVENT_TABLE + r"""
+, spread AS (
+  SELECT e.*, abs((CASE WHEN hu >= 2147483648 THEN hu - 4294967296 ELSE hu END) % 50)::INTEGER AS own_salt
+  FROM event_table e JOIN (SELECT DISTINCT fleet_id, sn, hu FROM keyed) USING (fleet_id, sn)
+)
+SELECT unhex(printf('%04x', own_salt)) || encode(logical_key) AS row_key, own_salt AS salt,
+       least(own_salt // 5, 9)::INTEGER AS bucket, logical_key, load_id, event_name, duration, lds_data
+FROM spread
+"""
+
+EVENT_CHANGE_FEED = KEYED_EVENT_LINES + """
+, offered AS (
+  SELECT *, [rdf_name, sn, op_time, event_id, event_name, event_time, duration, exceedance, pilot_initiated,
+             has_lds, event_type, event_func, insert_idx, lds_data] AS texts,
+    ['rdf_name', 'sn', 'op_time', 'event_id', 'event_name', 'event_time', 'duration', 'exceedance', 'pilot_initiated',
+     'has_lds', 'event_type', 'event_func', 'insert_idx', 'lds_data'] AS names
+  FROM keyed
+), winners AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_key, load_id ORDER BY texts DESC) AS rn FROM offered) WHERE rn = 1
+), compared AS (
+  SELECT *, lag(texts) OVER (PARTITION BY row_key ORDER BY load_id) AS before FROM winners
+), changes AS (
+  SELECT *, list_filter(names, lambda name, i: before IS NULL OR texts[i] IS DISTINCT FROM before[i]) AS changed_fields FROM compared
+)
+SELECT load_id, row_key, CASE WHEN before IS NULL THEN 'insert' ELSE 'update' END AS change, changed_fields,
+       rdf_name, sn, op_time, event_id, event_name, event_time, duration, exceedance, pilot_initiated, has_lds,
+       event_type, event_func, insert_idx, lds_data
+FROM changes WHERE len(changed_fields) > 0
+"""
+
+RECURRING_EXCEEDANCES = EVENT_TABLE + """
+, operations AS (
+  SELECT fleet_id, sn, op_ms, row_number() OVER (PARTITION BY fleet_id, sn ORDER BY op_ms) AS place
+  FROM (SELECT DISTINCT fleet_id, sn, op_ms FROM event_table)
+), shown AS (
+  SELECT fleet_id, sn, event_id, op_ms, count(*) AS n FROM event_table WHERE exceedance = '1' GROUP BY ALL
+), runs AS (
+  SELECT *, place - row_number() OVER (PARTITION BY fleet_id, sn, event_id ORDER BY op_ms) AS run
+  FROM shown JOIN operations USING (fleet_id, sn, op_ms)
+)
+SELECT fleet_id, sn, event_id, min(op_ms) AS first_op_ms, max(op_ms) AS last_op_ms, count(*) AS operations, sum(n)::BIGINT AS events
+FROM runs GROUP BY fleet_id, sn, event_id, run HAVING count(*) > 1
+"""
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query that has reference SQL.
 
@@ -290,6 +340,12 @@ def reference_sql() -> dict[str, str]:
         "upsert_event_batch": LOAD_EVENT_FEED,
         "restart_event_load": LOAD_EVENT_FEED,
         "stream_load_event_feed": LOAD_EVENT_FEED,
+        "load_landing_folder": LOAD_EVENT_FEED,
+        "compact_keyed_table": LOAD_EVENT_FEED,
+        "withdraw_landing_files": WITHDRAW_LANDING_FILES,
+        "named_event_table": NAMED_EVENT_TABLE,
+        "event_change_feed": EVENT_CHANGE_FEED,
+        "recurring_exceedances": RECURRING_EXCEEDANCES,
         "latest_event_rows": LATEST_EVENT_ROWS,
         "overwritten_event_keys": OVERWRITTEN_EVENT_KEYS,
         "filter_key_regex": FILTER_KEY_REGEX,

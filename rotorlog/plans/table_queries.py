@@ -6,7 +6,7 @@ returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorlog import schemas
@@ -86,3 +86,34 @@ def census_named_tables(spark: SparkSession, folder: str) -> DataFrame:
             lines = wh.input(f"{feed}_lines").join(files.select("source_file"), "source_file", "left_semi")
             loads.load_lines(lines, files, catalog.create_table(spark, store, fleet, feed, feed), "full")
     return catalog.census_of(spark, store)
+
+
+def _changes_by_load(table: KeyedTable, manifest: DataFrame) -> DataFrame:
+    """For each load_id: keys that it brought, keys that it replaced, rejected lines, and the table's rows after it.
+
+    Counts all loads at once from the stored versions, which hold every load's row of a key.
+    """
+    name = table.name
+    state = table.log.latest()
+    offered = table.versions(state.of(name)).select("row_key", "load_id").distinct()
+    first = Window.partitionBy("row_key").orderBy("load_id")
+    counts = (offered.withColumn("new", F.row_number().over(first) == 1).groupBy("load_id")
+              .agg(F.count_if("new").alias(f"{name}_new"), F.count_if(~F.col("new")).alias(f"{name}_replaced")))
+    rejected = table.rejects(state).groupBy("load_id").agg(F.count("*").alias(f"{name}_rejected"))
+    rows = manifest.select("load_id").distinct().join(counts, "load_id", "left").join(rejected, "load_id", "left").na.fill(0)
+    # One small row per load.
+    return rows.withColumn(f"{name}_rows", F.sum(f"{name}_new").over(Window.orderBy("load_id")))
+
+
+def ingest_load_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All load batches of both feeds taken in one after the other, and what each of them changed.
+
+    One commit per batch switches both tables, their quarantines and the search index.
+    """
+    wh = Warehouse.of(spark, folder)
+    root, manifest = wh.fresh_dir("ingest"), wh.input("feed_files")
+    tables = [loads.event_table(spark, root), loads.series_table(spark, root)]
+    lines = {table.name: wh.input(f"{table.name}_lines") for table in tables}
+    maintenance.ingest_batches(lines, manifest, tables, live_index(tables[0], folder), loads.load_ids(manifest))
+    events, series = (_changes_by_load(table, manifest) for table in tables)
+    return events.join(series, "load_id")

@@ -33,6 +33,7 @@ def folder(spark, tmp_path_factory):
         "series_lines": (numbered(chunks), "source_file string, line_no long, line string"),
         "feed_files": ([("e1", "event", "F1", 1, LATE), ("e2", "event", "F1", 2, LATE), ("s1", "series", "F1", 2, LATE)],
                        "source_file string, feed string, fleet_id string, load_id long, arrived_at timestamp"),
+        "index_fields": ([("SN", "string", True, True)], "field_name string, field_type string, indexed boolean, stored boolean"),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).write.parquet(f"{path}/{name}.parquet")

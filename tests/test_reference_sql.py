@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from rotorlog.plans import event_queries, fleet_queries, search_queries
+from rotorlog.plans import event_queries, fleet_queries, history_queries, search_queries, table_queries
 from rotorlog.plans.reference_sql import reference_sql
 from tests.compare import diff, duck
 
@@ -14,6 +14,11 @@ QUERIES = {
     "event_load_rejects": event_queries.event_load_rejects,
     "event_reject_summary": event_queries.event_reject_summary,
     "load_event_feed": event_queries.load_event_feed,
+    "withdraw_landing_files": table_queries.withdraw_landing_files,
+    "compact_keyed_table": table_queries.compact_keyed_table,
+    "named_event_table": table_queries.named_event_table,
+    "event_change_feed": history_queries.event_change_feed,
+    "recurring_exceedances": history_queries.recurring_exceedances,
     "latest_event_rows": event_queries.latest_event_rows,
     "overwritten_event_keys": event_queries.overwritten_event_keys,
     "filter_key_regex": event_queries.filter_key_regex,
