@@ -43,11 +43,32 @@ class _Cache(dict):
         return ids
 
 
+class _MarkedCache(_Cache):
+    """As ``_Cache``; a word with marks after it is put together from the word's ids and the marks' ids."""
+
+    def __init__(self, encode: Callable[[str], bytes], prefix: str, marks: str):
+        super().__init__(encode, prefix)
+        self._marks, self._tails = marks, _Cache(encode, "")
+
+    def __missing__(self, chunk: str) -> bytes:
+        word = chunk.rstrip(self._marks)
+        if len(word) == len(chunk) or not word.isalpha():
+            return super().__missing__(chunk)
+        ids = self[word] + self._tails[chunk[len(word):]]
+        if len(chunk) <= MAX_CACHED_LENGTH and len(self) < MAX_CACHED_CHUNKS:
+            self[chunk] = ids
+        return ids
+
+
 class ChunkedEncoder:
-    """Encodes texts with ``encode``, which maps a text without special tokens to packed ids."""
+    """Encodes texts with ``encode``, which maps a text without special tokens to packed ids.
+
+    ``marks`` are characters that never share a pretoken with letters before them. Words
+    that they follow need no encoding of their own.
+    """
 
-    def __init__(self, encode: Callable[[str], bytes], special: dict[str, int]):
-        self._spaced, self._plain = _Cache(encode, " "), _Cache(encode, "")
+    def __init__(self, encode: Callable[[str], bytes], special: dict[str, int], marks: str = ""):
+        self._spaced, self._plain = (_MarkedCache(encode, p, marks) if marks else _Cache(encode, p) for p in (" ", ""))
         self._special = {text: number.to_bytes(4, "little") for text, number in special.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 

@@ -72,8 +72,8 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
 def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Position, length and checksum of every document's ids, read back from the token files written here."""
     docs, path = read_input(spark, folder, "documents"), new_folder(spark, "token-files")
-    frequencies = rans.write_documents(docs, bpe.read_tokenizer(), path, max(8, docs.rdd.getNumPartitions()))
-    return rans.read_ids(spark, path, frequencies)
+    rans.write_documents(docs, bpe.read_tokenizer(), path, max(8, docs.rdd.getNumPartitions()))
+    return rans.read_ids(spark, path)
 
 
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:

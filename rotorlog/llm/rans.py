@@ -6,14 +6,16 @@ codes one id of every lane per step. Blocks are independent: each carries its
 final states, checksums of its payload and of its ids, and checkpoints (states
 and stream position) from which a reader can start inside it.
 
-The files are Parquet tables of blocks, written and read by Spark, so a failed
-task leaves no partial block and blocks decode in parallel.
+The files are Parquet tables, one of blocks and one of frequencies beside it, so any
+application reads the ids from their path alone. Spark writes and reads them: a failed
+task leaves no partial block, and blocks decode in parallel.
 """
 
 from __future__ import annotations
 
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -109,15 +111,17 @@ def decode_block(block: dict, tables: tuple, first: int = 0, count: int | None =
 def library_encoder(tokenizer_json: str) -> ChunkedEncoder:
     """Encodes with the BPE model of the tokenizers library, chunk by chunk."""
     model = Tokenizer.from_str(tokenizer_json).model
-    letters = {byte: letter for letter, byte in byte_alphabet().items()}
+    # The letter of each byte, in the order of the bytes.
+    letters = "".join(sorted(byte_alphabet(), key=byte_alphabet().get))
+    tokenize = model.tokenize
 
     def encode(chunk: str) -> bytes:
-        ids = array("I")
-        for piece in PRETOKEN.findall(chunk):
-            ids.extend([token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))])
-        return ids.tobytes()
+        # Letters after at most one space are a single pretoken.
+        pieces = [chunk] if chunk.removeprefix(" ").isalpha() else PRETOKEN.findall(chunk)
+        return array("I", [token.id for piece in pieces
+                           for token in tokenize(charmap_decode(piece.encode(), "strict", letters)[0])]).tobytes()
 
-    return ChunkedEncoder(encode, special_tokens(tokenizer_json))
+    return ChunkedEncoder(encode, special_tokens(tokenizer_json), marks=".,;:!?")
 
 
 _encoders: dict[int, ChunkedEncoder] = {}
@@ -203,8 +207,11 @@ _BLOCK_SCHEMA = pa.schema([
 
 
 def write_ids(blocks: DataFrame, frequencies: Frequencies, kind: str, path: str) -> None:
-    """Write blocks of ids as files under ``path``; blocks encode in parallel."""
-    shared = blocks.sparkSession.sparkContext.broadcast(frequencies)
+    """Write blocks of ids and their frequency table as files under ``path``; blocks encode in parallel."""
+    spark = blocks.sparkSession
+    shared = spark.sparkContext.broadcast(frequencies)
+    table = pa.table({"symbol": pa.array(np.arange(len(frequencies.share))), "share": pa.array(frequencies.share.astype(np.int64))})
+    spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/frequencies")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = shared.value.tables()
@@ -214,12 +221,18 @@ def write_ids(blocks: DataFrame, frequencies: Frequencies, kind: str, path: str)
                 coded = encode_block(np.frombuffer(row.pop("ids"), kind), tables)
                 yield pa.RecordBatch.from_pylist([row | coded], schema=_BLOCK_SCHEMA)
 
-    blocks.mapInArrow(run, _BLOCKS).write.parquet(path)
+    blocks.mapInArrow(run, _BLOCKS).write.parquet(f"{path}/blocks")
+
 
+def read_frequencies(spark: SparkSession, path: str) -> Frequencies:
+    """The frequency table that the files under ``path`` were written with, one row per symbol of the vocabulary."""
+    table = spark.read.parquet(f"{path}/frequencies").toArrow().sort_by("symbol")
+    return Frequencies(table["share"].to_numpy().astype(np.uint64))
 
-def read_ids(spark: SparkSession, path: str, frequencies: Frequencies) -> DataFrame:
-    """doc_id, start (ids of all documents before it), n_tokens and ids_crc32 of every document in block files."""
-    blocks = spark.read.schema(_BLOCKS).parquet(path)
+
+def read_ids(spark: SparkSession, path: str) -> DataFrame:
+    """doc_id, start (ids of all documents before it), n_tokens and ids_crc32 of every document in the files under ``path``."""
+    blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
     earlier = Window.unboundedPreceding, -1
     # Each part's blocks are few, and so are the parts.
     parts = (blocks.groupBy("part").agg(F.sum("n_ids").alias("ids"))
@@ -228,7 +241,7 @@ def read_ids(spark: SparkSession, path: str, frequencies: Frequencies) -> DataFr
     starts = (blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(
                   Window.partitionBy("part").orderBy("block").rowsBetween(*earlier)), F.lit(0)).alias("block_start"))
               .join(parts, "part").select("part", "block", (F.col("block_start") + F.col("part_start")).alias("block_start")))
-    shared = spark.sparkContext.broadcast(frequencies)
+    shared = spark.sparkContext.broadcast(read_frequencies(spark, path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = shared.value.tables()
@@ -250,10 +263,9 @@ def read_ids(spark: SparkSession, path: str, frequencies: Frequencies) -> DataFr
             .select("doc_id", (F.col("block_start") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def write_documents(docs: DataFrame, tokenizer_json: str, path: str, partitions: int) -> Frequencies:
-    """Encode whole texts, write their ids to ``path`` and return the shared frequency table."""
+def write_documents(docs: DataFrame, tokenizer_json: str, path: str, partitions: int) -> None:
+    """Encode whole texts and write their ids to ``path``."""
     kind = id_kind(tokenizer_json)
     blocks = saved(id_blocks(docs, tokenizer_json, partitions), "id-blocks")
     frequencies = Frequencies.of_counts(count_symbols(blocks, vocabulary_size(tokenizer_json), kind))
     write_ids(blocks, frequencies, kind, path)
-    return frequencies

@@ -238,15 +238,16 @@ def test_fingerprints_and_edited_texts(docs, rows, empty):
 
 def test_token_files_round_trip(spark, docs, rows, empty, tokenizer):
     path = new_folder(spark, "test")
-    frequencies = rans.write_documents(docs, tokenizer, path, 3)
+    rans.write_documents(docs, tokenizer, path, 3)
     start, expected = 0, set()
     for doc_id, text, *_ in rows:
         ids = np.array([*library_ids(tokenizer, text), rans.END_ID], "<u4")
         expected.add((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
-    assert set(map(tuple, rans.read_ids(spark, path, frequencies).collect())) == expected
+    assert set(map(tuple, rans.read_ids(spark.newSession(), path).collect())) == expected
     path = new_folder(spark, "test")
-    assert rans.read_ids(spark, path, rans.write_documents(empty, tokenizer, path, 3)).count() == 0
+    rans.write_documents(empty, tokenizer, path, 3)
+    assert rans.read_ids(spark, path).count() == 0
 
 
 def test_blocks_decode_from_checkpoints_and_notice_damage():
