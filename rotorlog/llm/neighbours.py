@@ -29,7 +29,10 @@ PIVOTS, PLACES = 256, 64
 PIVOT_SAMPLE = 4096
 #: Share of each block that is reranked.
 RERANKED = 1 / 6
-BLOCK, QUERY_BLOCK = 16_384, 512
+BLOCK = 16_384
+#: Bytes of queries that are searched at once; further ones take another scan of the vectors.
+QUERY_BYTES = 32 << 20
+_TYPES = (pa.int64(), pa.int64(), pa.float64())
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -92,71 +95,78 @@ def _search(queries: np.ndarray, block: np.ndarray, pivots: np.ndarray, longest:
 def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` nearest found for each row that ``is_query`` picks.
 
-    The candidates are all rows but the query's own vec_id; nearness is the inner
-    product in double precision, ties go to the smaller vec_id. Vectors of another
-    length than most are left out. Equal vectors need at most k + 1 of their
-    vec_ids, the smallest, and these stand for the whole group.
+    The candidates are all rows but those with the query's own vec_id; nearness is
+    the inner product in double precision, ties go to the smaller vec_id. Shorter vectors
+    count as if zeros followed. Queries that share a vec_id are one, the first by its components.
+
+    Queries travel in sets of at most ``QUERY_BYTES``, which every task compares with
+    its own vectors. Vectors are neither shuffled nor paired with each other.
     """
     spark = vectors.sparkSession
     rows = saved(usable(vectors), "vectors")
-    common = rows.groupBy(F.length("packed").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
+    total, longest, width = rows.agg(F.count("*"), F.max("squared"), F.max(F.length("packed"))).first()
+    if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.filter(F.length("packed") == common.size)
-    ids = Window.partitionBy("key").orderBy("vec_id")
-    points = saved(rows.select("key", "vec_id").distinct().withColumn("place", F.row_number().over(ids))
-                   .filter(F.col("place") <= k + 1).groupBy("key").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-                   .join(rows.groupBy("key").agg(F.first("packed").alias("packed"), F.first("squared").alias("squared")), "key"),
-                   "points")
-    total, longest = points.agg(F.count("*"), F.max("squared")).first()
-    sample = np.frombuffer(b"".join(r.packed for r in points.orderBy("key").limit(PIVOT_SAMPLE).select("packed").collect()),
-                           np.float64).reshape(-1, common.size // 8)
+    sample = rows.select("key", "packed").orderBy("key").limit(PIVOT_SAMPLE).distinct().orderBy("key").collect()
+    sample = _matrix([bytes(r.packed) for r in sample], width)
     pivots = spread_out(np.column_stack([sample, np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", sample, sample), 0))]))
 
-    asked = saved(rows.filter(is_query).select(F.col("vec_id").alias("query_id"), "key").distinct(), "queries")
-    distinct = asked.groupBy("key").count()
-    query_blocks = -(-distinct.count() // QUERY_BLOCK) or 1
-
-    def packed(table: DataFrame, blocks: int, name: str) -> DataFrame:
-        """One row per block: its keys, vectors and vec_ids."""
-        def pack(rows: pa.Table) -> pa.Table:
-            return pa.table({name: pa.array([b"".join(rows["packed"].to_pylist())], pa.binary()),
-                             f"{name}_keys": pa.array([rows["key"].to_pylist()], pa.list_(pa.binary())),
-                             f"{name}_ids": pa.array([rows["ids"].to_pylist()], pa.list_(pa.list_(pa.int64())))})
-
-        return (table.select("key", "packed", "ids", F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("_block"))
-                .groupBy("_block").applyInArrow(
-                    lambda rows: pack(rows), f"{name} binary, {name}_keys array<binary>, {name}_ids array<array<bigint>>"))
+    asked = saved(rows.filter(is_query).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("packed").alias("packed")), "queries")
+    sets, results = max(1, -(-asked.count() * width // QUERY_BYTES)), None
+    # Whole blocks: a task with few vectors would rerank too many of them.
+    table = rows.select("vec_id", "packed", "key").coalesce(-(-total // BLOCK))
+    for number in range(sets):
+        queries = asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(sets)) == number).collect()
+        found = _search_all(table, queries, pivots, longest, width, k)
+        results = found if results is None else results.unionByName(found)
+    return results
+
+
+def _matrix(packed: list[bytes], width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(p.ljust(width, b"\0") for p in packed), np.float64).reshape(-1, width // 8)
+
+
+def _search_all(table: DataFrame, queries: list, pivots: np.ndarray, longest: float, width: int, k: int) -> DataFrame:
+    """The ``k`` nearest of all vectors for a bounded set of queries."""
+    shared = table.sparkSession.sparkContext.broadcast(
+        ([q.query_id for q in queries], [bytes(q.packed) for q in queries], pivots))
+
+    def search_block(rows: pa.Table) -> pa.RecordBatch:
+        query_ids, packed, pivots = shared.value
+        # Equal vectors are one entry with its smallest vec_ids, of which one may be the query's own.
+        members: dict[bytes, list[int]] = {}
+        first: dict[bytes, bytes] = {}
+        rows = rows.sort_by("vec_id")
+        for vec_id, vector, key in zip(*(rows[c].to_pylist() for c in ("vec_id", "packed", "key"))):
+            ids = members.setdefault(key, [])
+            if not ids:
+                first[key] = vector
+            if len(ids) <= k:
+                ids.append(vec_id)
+        block, ids, out = _matrix(list(first.values()), width), list(members.values()), []
+        queries = _matrix(packed, width)
+        for query_id, query, near in zip(query_ids, queries, _search(queries, block, pivots, longest)):
+            scores = block[near] @ query
+            if len(near) > k + 1:
+                bound = -np.partition(-scores, k)[k]
+                near, scores = near[scores >= bound], scores[scores >= bound]
+            best = sorted((-score, vec_id) for at, score in zip(near.tolist(), scores.tolist())
+                          for vec_id in ids[at] if vec_id != query_id)[:k]
+            out += [(query_id, vec_id, -score) for score, vec_id in best]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out) if out else ([], [], []), _TYPES)],
+                               names=["query_id", "vec_id", "score"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for i in range(batch.num_rows):
-                queries, block = (np.frombuffer(batch[c][i].as_py(), np.float64).reshape(-1, common.size // 8)
-                                  for c in ("queries", "points"))
-                members, out = batch["points_ids"][i].as_py(), []
-                for key, query, near in zip(batch["queries_keys"][i].as_py(), queries,
-                                            _search(queries, block, pivots, longest)):
-                    scores = block[near] @ query
-                    if len(near) > k + 1:
-                        bound = -np.partition(-scores, k)[k]
-                        near, scores = near[scores >= bound], scores[scores >= bound]
-                    best = sorted((-score, vec_id) for at, score in zip(near.tolist(), scores.tolist())
-                                  for vec_id in members[at])[:k + 1]
-                    out += [(key, vec_id, -score) for score, vec_id in best]
-                yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["key", "vec_id", "score"])
-
-    blocks = -(-total // BLOCK)
-    # The stated queries meet all vectors, block by block.
-    pairs = (packed(points, blocks, "points")
-             .crossJoin(packed(points.join(distinct, "key", "left_semi"), query_blocks, "queries"))
-             .select("points", "points_ids", "queries", "queries_keys").repartition(blocks * query_blocks))
-    found = pairs.mapInArrow(run, "key binary, vec_id long, score double")
-    best = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
-    found = saved(found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1), "neighbours")
-    own = F.max(F.when(F.col("vec_id") == F.col("query_id"), F.col("place")))
-    places = (asked.join(found, "key").groupBy("query_id")
-              .agg(F.coalesce(own, F.lit(k + 1)).alias("own_place")))
-    return (asked.join(places, "query_id").join(found, "key")
-            .filter((F.col("vec_id") != F.col("query_id")))
-            .withColumn("rank", (F.col("place") - (F.col("place") > F.col("own_place")).cast("int")).cast("int"))
+            held.append(batch)
+            size += batch.num_rows
+            if size >= BLOCK:
+                yield search_block(pa.Table.from_batches(held))
+                held, size = [], 0
+        if held:
+            yield search_block(pa.Table.from_batches(held))
+
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (table.mapInArrow(run, "query_id long, vec_id long, score double").withColumn("rank", F.row_number().over(best))
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
