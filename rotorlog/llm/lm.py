@@ -1,14 +1,19 @@
-"""Language-model scores from a log-frequency Bloom filter.
-
-The filter holds the counts of words and of word pairs, each as a power of
-``STEP``: an n-gram of level k was inserted with the numbers 1 to k. A look-up
-asks for one number after another until one is missing, so a count takes a few
-bits per level and no n-gram is stored. The filter is one array of a fixed size
-that every worker holds.
-
-Pairs are kept between classes: each of the most frequent words is a class of
-its own, and rarer words fall into classes by their last letters. A word's
-probability mixes what follows the class before it with how frequent it is.
+"""Language-model scores from log-frequency Bloom filters of word pairs.
+
+A filter holds counts as powers of ``STEP``: a pair of level k was inserted with the
+numbers 1 to k. A look-up asks for one number after another until one is missing, so
+a count takes a few bits per level and no pair is stored.
+
+The pairs of a corpus outgrow any one worker. Keys are therefore dealt out in shards,
+each with a filter of its own, as large as its pairs need. Texts are tokenised once, in
+pieces. A piece sends each shard its distinct words and pairs, with how often its
+training texts hold them, and gets back the counts of the whole corpus. Words are
+counted exactly. A very common word or pair travels once per piece.
+
+A word's probability mixes how often it follows the word before it with how frequent
+it is by itself. Counts of pairs are discounted first, since most pairs that were seen
+once won't come again. That share isn't handed on, so probabilities add up to a little
+less than one.
 """
 
 from __future__ import annotations
@@ -20,241 +25,186 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorlog.llm.storage import saved
 from rotorlog.llm.words import pieces, scrambled, word_hashes, words_of
 
-#: Bits of the filter, and the block in which it is put together. At 16 bits per inserted number, one in
-#: two hundred absent numbers seems present.
-BITS, BLOCK_BITS, PROBES = 1 << 28, 1 << 20, 3
+#: Bits per inserted number, and how many of them each number sets: one in two hundred absent numbers seems present.
+BITS_PER_LEVEL, PROBES = 16, 3
 #: Counts are rounded down to a power of this.
 STEP = 1.5
-#: Words that hold at least this share of all tokens: at most a million, counted exactly in every worker.
-#: Those with ``CLASS_SHARE`` are classes of their own.
-FREQUENT_SHARE, CLASS_SHARE = 2.0 ** -20, 2.0 ** -13
-ENDING_CLASSES = 1 << 10
-_PAIR_WEIGHT = 0.7
-_PIECE = 8 << 20
+#: Weight of the word before, and what is taken off the count of each pair.
+PAIR_WEIGHT, DISCOUNT = 0.3, 0.6
+#: Tokens whose words and pairs make a shard, and bytes of text that make a piece.
+SHARD_TOKENS, PIECE = 4 << 20, 8 << 20
 _END = np.uint64(0x2545F4914F6CDD1D)
-_PAIR, _CLASS = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA24BAED4963EE407)
-
-
-@dataclass(frozen=True)
-class Tokens:
-    """The tokens of some texts in a row, each text closed by an end, as places in their distinct words."""
-
-    sizes: np.ndarray
-    places: np.ndarray
-    #: Hash and ending class of each distinct word.
-    hashes: np.ndarray
-    endings: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Tokens":
-        # No word is empty, so the empty one serves as the end.
-        words = [[*words_of(text), b""] for text in texts.cast(pa.binary()).to_pylist()]
-        distinct = [b"", *(set(chain.from_iterable(words)) - {b""})]
-        place, sizes = dict(zip(distinct, range(len(distinct)))), np.array([len(w) for w in words])
-        hashes, endings = word_hashes(distinct), word_hashes([w[-3:] for w in distinct]) % np.uint64(ENDING_CLASSES)
-        hashes[0] = endings[0] = _END
-        return cls(sizes, np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum()),
-                   hashes, endings)
-
-    def starts(self) -> np.ndarray:
-        return np.cumsum(self.sizes) - self.sizes
-
-    def before(self, values: np.ndarray) -> np.ndarray:
-        """For each token the value of the one before it in its text, or of the end for the first one."""
-        shifted = np.concatenate([[0], self.places[:-1]])
-        shifted[self.starts()] = 0
-        return values[shifted]
-
-
-@dataclass(frozen=True)
-class Counts:
-    """Exact counts of frequent words (sorted hashes), and the totals of the corpus learned from."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    distinct: int
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        """Count of each word, 0 for those that aren't frequent."""
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.counts[at], 0)
-
-    def classes(self, hashes: np.ndarray, endings: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
-        counts = self.of(hashes) if counts is None else counts
-        return np.where(counts >= self.tokens * CLASS_SHARE, hashes, endings)
-
-
-def _tally(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(counts, pa.int64())})
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """key (hash) and n of every token of ``docs``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, _PIECE):
-            tokens = Tokens.of(batch["text"])
-            yield _tally(tokens.hashes, np.bincount(tokens.places, minlength=len(tokens.hashes)))
-
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _class_key(classes: np.ndarray) -> np.ndarray:
-    return scrambled(classes ^ _CLASS)
-
-
-def _pair_key(before: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    return scrambled(before * _PAIR + classes)
-
-
-def _coded_pairs(tokens: Tokens, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct classes, and each token's pair of classes as one number in terms of them."""
-    distinct, code = np.unique(classes, return_inverse=True)
-    return distinct, tokens.before(code) * len(distinct) + code[tokens.places]
-
-
-def count_pairs(docs: DataFrame, counts: Counts) -> DataFrame:
-    """key and n of every class (by itself) and of every class after the one before it."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, _PIECE):
-            tokens = Tokens.of(batch["text"])
-            distinct, pairs = _coded_pairs(tokens, shared.value.classes(tokens.hashes, tokens.endings))
-            found, n = np.unique(pairs, return_counts=True)
-            before, after = np.divmod(found, len(distinct))
-            yield _tally(_pair_key(distinct[before], distinct[after]), n)
-            yield _tally(_class_key(distinct), np.bincount(after, n, len(distinct)).astype(np.int64))
-
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+_PAIR = np.uint64(0x9FB21C651E98DF25)
+_HALF = np.uint64(32)
 
 
 @dataclass(frozen=True)
 class CountFilter:
-    """The log-frequency Bloom filter: 64-bit words of one bit array."""
-
-    array: np.ndarray
+    """A log-frequency Bloom filter of 32-bit keys."""
 
-    @staticmethod
-    def positions(keys: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
-        mixed = scrambled(keys + np.uint64(level * 0x632BE59BD9B4E019 % 2 ** 64))
-        step = scrambled(mixed) | np.uint64(1)
-        for i in range(PROBES):
-            yield (mixed + np.uint64(i) * step) >> np.uint64(64 - bits.bit_length() + 1)
+    bits: np.ndarray
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The rounded count of each key, from one membership probe after another; 0 if the first one fails."""
-        level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> "CountFilter":
+        """A filter of distinct keys and their counts, each at least 1."""
+        levels = np.floor(np.log(counts) / math.log(STEP) + 1e-9).astype(np.int64) + 1
+        held = cls(np.zeros(max(64, int(levels.sum()) * BITS_PER_LEVEL), bool))
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for at in held._positions(keys[levels >= level], level):
+                held.bits[at] = True
+        return held
+
+    def _positions(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        mixed = scrambled(scrambled(keys.astype(np.uint64) + np.uint64(level << 32)) * _PAIR)
+        for _ in range(PROBES):
+            yield (mixed >> _HALF) * np.uint64(len(self.bits)) >> _HALF
+            mixed = scrambled(mixed * _PAIR + _END)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, from one membership probe after another; 0 if the first one fails."""
+        found, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
         while len(left):
+            level += 1
             held = np.ones(len(left), bool)
-            for at in self.positions(keys[left], int(level[left[0]]) + 1, len(self.array) * 64):
-                held &= (self.array[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+            for at in self._positions(keys[left], level):
+                held &= self.bits[at]
             left = left[held]
-            level[left] += 1
-        return np.where(level, STEP ** (level - 1), 0.0)
+            found[left] = level
+        return found
 
 
-def build_filter(grams: DataFrame, bits: int = BITS) -> CountFilter:
-    """A filter of all (key, n). Tasks set the bits of their rows, and each block is put together by itself."""
-    per_block = min(BLOCK_BITS, bits)
+def count_of(levels: np.ndarray) -> np.ndarray:
+    """The rounded counts that levels stand for."""
+    return np.where(levels, STEP ** (levels.astype(float) - 1), 0.0)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["key"].to_numpy().view(np.uint64)
-            levels = np.floor(np.log(batch["n"].to_numpy()) / math.log(STEP) + 1e-9).astype(int) + 1
-            found = [at for level in range(1, levels.max(initial=0) + 1)
-                     for at in CountFilter.positions(keys[levels >= level], level, bits)]
-            if found:
-                at = np.unique(np.concatenate(found))
-                cells, first = np.unique(at >> np.uint64(6), return_index=True)
-                values = np.bitwise_or.reduceat(np.uint64(1) << (at & np.uint64(63)), first)
-                yield pa.record_batch({"block": pa.array((cells // np.uint64(per_block // 64)).astype(np.int32)),
-                                       "cell": pa.array((cells % np.uint64(per_block // 64)).astype(np.int32)),
-                                       "value": pa.array(values.view(np.int64))})
-
-    def join(rows: pa.Table) -> pa.Table:
-        block = np.zeros(per_block // 64, np.uint64)
-        block[rows["cell"].to_numpy()] = rows["value"].to_numpy().view(np.uint64)
-        return pa.table({"block": rows["block"][:1], "packed": pa.array([block.tobytes()], pa.binary())})
-
-    cells = (grams.mapInArrow(place, "block int, cell int, value long")
-             .groupBy("block", "cell").agg(F.bit_or("value").alias("value")))
-    array = np.zeros(bits // 64, np.uint64)
-    for row in cells.groupBy("block").applyInArrow(join, "block int, packed binary").toLocalIterator():
-        start = row.block * (per_block // 64)
-        array[start:start + per_block // 64] = np.frombuffer(row.packed, np.uint64)
-    return CountFilter(array)
-
-
-def learn_counts(words: DataFrame) -> Counts:
-    """Totals and exact counts of frequent words, from all counts (key, n)."""
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = words.filter(F.col("n") >= tokens * FREQUENT_SHARE).toArrow()
-    keys = rows["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return Counts(keys[order], rows["n"].to_numpy()[order], tokens, distinct)
+
+def tokenised(docs: DataFrame, learned: Column) -> DataFrame:
+    """Texts in pieces: their tokens, each text closed by an end, as places among the piece's sorted word hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in pieces(batches, PIECE):
+            # No word is empty, so the empty one serves as the end.
+            words = [[*words_of(text), b""] for text in batch["text"].cast(pa.large_binary()).to_pylist()]
+            distinct = [b"", *(set(chain.from_iterable(words)) - {b""})]
+            place, sizes = dict(zip(distinct, range(len(distinct)))), np.array([len(w) for w in words], np.int64)
+            hashes = word_hashes(distinct)
+            hashes[0] = _END
+            hashes, sorted_place = np.unique(hashes, return_inverse=True)
+            places = sorted_place.astype(np.int32)[np.fromiter(
+                map(place.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())]
+            known = batch["learned"].fill_null(False).to_numpy(zero_copy_only=False)
+            yield pa.record_batch(
+                [pa.array([number]), pa.array([int(sizes.sum())]), pa.array([int(sizes[known].sum())]),
+                 pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                 *(pa.array([column.tobytes()], pa.binary()) for column in (known, sizes, places, hashes))],
+                names=["piece", "tokens", "train_tokens", "doc_ids", "learned", "sizes", "places", "hashes"])
+            number += 1
+
+    return docs.select("doc_id", "text", learned.alias("learned")).mapInArrow(
+        run, "piece long, tokens long, train_tokens long, doc_ids array<long>, learned binary, sizes binary, places binary, hashes binary")
+
+
+class Piece:
+    """The words and pairs of one piece, in the order in which shards get and answer them."""
+
+    def __init__(self, row: dict):
+        self.sizes, self.places = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["places"], np.int32)
+        self.hashes, self.learned = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["learned"], bool)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        # Before the first word of a text comes an end.
+        self.before = np.concatenate([[0], self.places[:-1]]).astype(np.int64)
+        self.before[self.starts] = np.searchsorted(self.hashes, _END)
+        codes, self.pair_of = np.unique(self.before * len(self.hashes) + self.places, return_inverse=True)
+        first, second = np.divmod(codes, len(self.hashes))
+        keys = scrambled(self.hashes[first] * _PAIR + self.hashes[second])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def questions(self, shards: int) -> Iterator[tuple]:
+        """(shard, words, their training counts, pairs, their training counts), packed, in the order of shards."""
+        learned = np.repeat(self.learned, self.sizes)
+        word_n = np.bincount(self.places[learned], minlength=len(self.hashes)).astype(np.int32)
+        pair_n = np.bincount(self.pair_of[learned], minlength=len(self.keys)).astype(np.int32)[self.order]
+        cuts = [np.searchsorted((keys >> _HALF) * np.uint64(shards) >> _HALF, np.arange(shards + 1)) for keys in (self.hashes, self.keys)]
+        short = self.keys.astype(np.uint32)
+        for shard in range(shards):
+            words, pairs = (slice(cut[shard], cut[shard + 1]) for cut in cuts)
+            if words.start < words.stop or pairs.start < pairs.stop:
+                yield shard, *(a.tobytes() for a in (self.hashes[words], word_n[words], short[pairs], pair_n[pairs]))
+
+
+_QUESTIONS = "piece long, shard int, words binary, word_n binary, pairs binary, pair_n binary"
+_ANSWERS = "piece long, shard int, word_n binary, levels binary, distinct long"
+
+
+def _answer(rows: pa.Table) -> pa.Table:
+    """Counts in the whole corpus for all questions to one shard; its first row says how many words it learned."""
+    def column(name: str, kind) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+    def split(values: np.ndarray, name: str, size: int) -> pa.Array:
+        ends = np.cumsum([len(packed) // size for packed in rows[name].to_pylist()])
+        return pa.array([part.tobytes() for part in np.split(values, ends[:-1])], pa.binary())
+
+    totals = []
+    for keys, n in ((column("words", np.uint64), column("word_n", np.int32)), (column("pairs", np.uint32), column("pair_n", np.int32))):
+        distinct, place = np.unique(keys, return_inverse=True)
+        totals.append((distinct, place, np.bincount(place, n, len(distinct)).astype(np.int64)))
+    (_, word, word_n), (pairs, pair, pair_n) = totals
+    levels = CountFilter.of(pairs[pair_n > 0], pair_n[pair_n > 0]).levels(pairs)
+    return pa.table({"piece": rows["piece"], "shard": rows["shard"], "word_n": split(word_n[word], "words", 8),
+                     "levels": split(levels[pair], "pairs", 4),
+                     "distinct": pa.array([int((word_n > 0).sum())] + [0] * (rows.num_rows - 1), pa.int64())})
 
 
 def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities) of every text.
 
-    Learns from the documents for which ``learned``, a condition on doc_id,
-    holds. ``base_score`` uses exact counts of single words, adding a half to
-    each; ``score`` is the model's. A null text is one end token. Frequent words
-    are counted in place; only rarer ones are looked up by a join.
+    Learns from the documents for which ``learned``, a condition on doc_id, holds.
+    ``base_score`` uses exact counts of single words, adding a half to each;
+    ``score`` is the model's. A null text is one end token. Rows that share a doc_id are
+    scored one by one.
     """
-    spark = docs.sparkSession
-    training = docs.filter(learned)
-    words = saved(count_words(training), "word-counts")
-    counts = learn_counts(words)
-    frequent = spark.sparkContext.broadcast(counts)
-    grams = spark.sparkContext.broadcast(build_filter(
-        words.union(count_pairs(training, counts))))
-    total = counts.tokens + 0.5 * (counts.distinct + 1)
+    texts = saved(tokenised(docs, learned), "tokenised")
+    tokens, train_tokens = texts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "train_tokens"))).first()
+    shards = -(-tokens // SHARD_TOKENS) or 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, _PIECE):
-            tokens = Tokens.of(batch["text"])
-            exact = frequent.value.of(tokens.hashes)
-            classes = frequent.value.classes(tokens.hashes, tokens.endings, exact)
-            word = exact.astype(float)
-            word[exact == 0] = grams.value.counts(tokens.hashes[exact == 0])
-            single = (word + 0.5) / total
-            distinct, pairs = _coded_pairs(tokens, classes)
-            of_class = np.maximum(grams.value.counts(_class_key(distinct)), 1)
-            within = np.minimum((word + 0.5) / of_class[np.searchsorted(distinct, classes)], 1)
-            found, back = np.unique(pairs, return_inverse=True)
-            before, after = np.divmod(found, len(distinct))
-            follows = np.minimum(grams.value.counts(_pair_key(distinct[before], distinct[after])) / of_class[before], 1)
-            chance = (_PAIR_WEIGHT * follows[back] * within[tokens.places] + (1 - _PAIR_WEIGHT) * single[tokens.places])
-
-            known = exact > 0
-            base, starts = np.where(known, np.log10((exact + 0.5) / total), 0), tokens.starts()
-            rare = np.flatnonzero(~known[tokens.places])
-            cuts = np.searchsorted(rare, [*starts, len(tokens.places)])
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_tokens": pa.array(tokens.sizes, pa.int64()),
-                "n_frequent": pa.array(np.add.reduceat(known[tokens.places], starts, dtype=np.int64)),
-                "frequent_score": pa.array(np.add.reduceat(base[tokens.places], starts)),
-                "score": pa.array(np.add.reduceat(np.log10(chance), starts)),
-                "rare": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()),
-                                                 pa.array(tokens.hashes[tokens.places[rare]].view(np.int64)))})
-
-    found = saved(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "token-scores")
-    unseen = math.log10(0.5 / total)
-    looked_up = (found.select("row", F.explode("rare").alias("key")).join(words, "key")
-                 .groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10((F.col("n") + 0.5) / total)).alias("s")))
-    n = F.coalesce("n", F.lit(0))
-    return found.join(looked_up, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + n).alias("n_known"), F.lit(counts.tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + F.coalesce("s", F.lit(0.0)) + (F.size("rare") - n) * unseen).alias("base_score"), "score")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                questions = list(zip(*Piece(row).questions(shards)))
+                yield pa.record_batch(
+                    [pa.array([row["piece"]] * len(questions[0])), pa.array(questions[0], pa.int32()),
+                     *(pa.array(packed, pa.binary()) for packed in questions[1:])],
+                    names=["piece", "shard", "words", "word_n", "pairs", "pair_n"])
+
+    answers = saved(texts.select("piece", "learned", "sizes", "places", "hashes").mapInArrow(ask, _QUESTIONS)
+                    .groupBy("shard").applyInArrow(lambda rows: _answer(rows), _ANSWERS), "ngram-counts")
+    distinct = answers.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    total = train_tokens + 0.5 * (distinct + 1)
+
+    def score(piece: pa.Table, answers: pa.Table) -> pa.Table:
+        row, answers = piece.to_pylist()[0], answers.sort_by("shard")
+        own = Piece(row)
+        word_n = np.frombuffer(b"".join(answers["word_n"].to_pylist()), np.int64)
+        pair_n = np.empty(len(own.keys))
+        pair_n[own.order] = count_of(np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8))
+        single = (word_n + 0.5) / total
+        follows = np.clip(pair_n[own.pair_of] - DISCOUNT, 0, None) / np.maximum(word_n[own.before], 1)
+        chance = PAIR_WEIGHT * np.minimum(follows, 1) + (1 - PAIR_WEIGHT) * single[own.places]
+        return pa.table({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": pa.array(own.sizes),
+            "n_known": pa.array(np.add.reduceat((word_n > 0)[own.places], own.starts, dtype=np.int64)),
+            "base_score": pa.array(np.add.reduceat(np.log10(single)[own.places], own.starts)),
+            "score": pa.array(np.add.reduceat(np.log10(chance), own.starts))})
+
+    found = texts.drop("tokens", "train_tokens").groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return found.select("doc_id", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score")

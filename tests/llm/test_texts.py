@@ -195,6 +195,34 @@ def test_base_scores_are_exact_and_the_model_is_better(docs, rows, empty):
     assert lm.score_documents(empty, learned).count() == 0
 
 
+@pytest.mark.parametrize("shard_tokens, piece", [(4 << 20, 8 << 20), (500, 2000)])
+def test_scores_come_from_counts_of_word_pairs(docs, rows, monkeypatch, shard_tokens, piece):
+    monkeypatch.setattr(lm, "SHARD_TOKENS", shard_tokens)
+    monkeypatch.setattr(lm, "PIECE", piece)
+    tokens = [(r[0], [None, *(w for w in words(r[1]) if w), None]) for r in rows]
+    learned = [own for i, own in tokens if zlib.crc32(str(i).encode()) % 5 != 1]
+    single = Counter(w for own in learned for w in own[1:])
+    pairs = Counter(pair for own in learned for pair in zip(own, own[1:]))
+    total = single.total() + 0.5 * (len(single) + 1)
+
+    def chance(before, word):
+        n = pairs[before, word]
+        rounded = lm.STEP ** math.floor(math.log(n) / math.log(lm.STEP) + 1e-9) if n else 0
+        follows = min(max(rounded - lm.DISCOUNT, 0) / max(single[before], 1), 1)
+        return lm.PAIR_WEIGHT * follows + (1 - lm.PAIR_WEIGHT) * (single[word] + 0.5) / total
+
+    expected = {i: sum(math.log10(chance(*pair)) for pair in zip(own, own[1:])) for i, own in tokens}
+    off = [r.score - expected[r.doc_id] for r in lm.score_documents(docs, ~language.held_out(5, 1)).collect()]
+    # A filter never counts a pair too low, and seldom too high.
+    assert len(off) == len(rows) and min(off) > -1e-6 and np.mean(np.array(off) > 1e-6) < 0.4
+
+
+def test_a_pair_that_was_seen_beats_one_of_like_words(spark):
+    texts = spark.createDataFrame([(0, "newly york"), (1, "big pork"), (2, "newly york"), (3, "newly pork")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in lm.score_documents(texts, F.col("doc_id") < 2).collect()}
+    assert scores[2] == scores[0] > scores[3] + 0.2
+
+
 def test_language_network_learns_alphabets(spark, empty):
     rng = random.Random(3)
     text = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(40))
