@@ -197,16 +197,17 @@ class LineIndex:
         A null text counts as one empty line and comes back empty. Rows with the
         same doc_id are one document to the index and are all kept as rows.
         """
-        drops = self.dropped().groupBy("doc").agg(F.collect_list("key").alias("lost_keys"))
-        joined = (docs.withColumn("doc", F.coalesce("doc_id", F.lit(_LAST))).join(drops, "doc", "left").drop("doc"))
-        fields = [f for f in joined.schema if f.name not in ("n_lines", "n_dropped", "lost_keys")]
+        # Names that no column of ``docs`` has.
+        drops = self.dropped().groupBy(F.col("doc").alias("_doc_")).agg(F.collect_list("key").alias("_lost_keys_"))
+        joined = docs.withColumn("_doc_", F.coalesce("doc_id", F.lit(_LAST))).join(drops, "_doc_", "left").drop("_doc_")
+        fields = [f for f in joined.schema if f.name not in ("n_lines", "n_dropped", "_lost_keys_")]
         schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
                            + ["n_lines long", "n_dropped long"])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts, counts, losses = [], [], []
-                for text, lost in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["lost_keys"].to_pylist()):
+                for text, lost in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["_lost_keys_"].to_pylist()):
                     lines = kept = (text or b"").split(b"\n")
                     if lost:
                         lost = set(lost)

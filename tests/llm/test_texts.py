@@ -102,6 +102,7 @@ def test_repeated_lines_stay_in_one_document(docs, rows, empty):
     assert set(docs.columns) < set(got.columns)
     assert {r.doc_id: r.text for r in got.collect()} == kept_lines(rows)
     assert lines.deduplicate(empty).count() == 0
+    assert {r.doc for r in lines.deduplicate(docs.withColumn("doc", F.lit(7))).collect()} == {7}
 
 
 def test_deleted_documents_give_their_lines_back(spark, docs, rows):
