@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rotorlog.llm.chunks import PRETOKEN, ChunkedEncoder, special_tokens
+from rotorlog.llm.words import pieces
 
-MAX_KNOWN_PAIRS = 2_000_000
+MAX_KNOWN_PAIRS = 1_000_000
 _NEVER = 1 << 40
 _SHIFT = 32  # a pair of ids as one number
 
@@ -191,7 +192,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared.value)
-        for batch in batches:
+        for batch in pieces(batches):
             ids = [codec.encode(text or "") for text in batch["text"].to_pylist()]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
