@@ -182,3 +182,17 @@ def test_text_files_load_in_bulk_and_as_a_stream(spark, scratch):
     assert streamed.log.latest().number == 0
     start_ingest(spark, landing, lambda: manifest, streamed, f"{scratch}/other", text=True).awaitTermination()
     assert shown(streamed) == shown(table) and streamed.rejects().count() == 3
+
+
+def test_commits_of_two_applications_both_count(spark, scratch):
+    first, second = (loads.event_table(spark, scratch).log for _ in range(2))
+
+    def slowly(state):
+        # The other application commits between this one's look at the state and its own commit.
+        if state.number == 0:
+            second.commit(lambda now: now.with_batch("event", "theirs", "w2"))
+        return state.with_batch("event", "ours", "w1")
+
+    assert first.commit(slowly).number == 2
+    assert {write.id for write in second.latest().of("event")} == {"w1", "w2"}
+    assert first.commit(lambda state: state).number == 2
