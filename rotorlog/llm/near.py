@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorlog.llm.components import components
@@ -27,8 +27,6 @@ from rotorlog.llm.storage import saved
 from rotorlog.llm.words import pieces, scrambled, shingle_set, word_hashes, words_of
 
 BANDS, ROWS = 64, 8
-#: Further members that each undecided bucket compares with all others in one pass.
-HUBS = 8
 #: Cells in which texts are counted by shingle, to put rare shingles first, and the block in which they are added up.
 #: Shingles that share a cell only look more common than they are.
 CELLS, BLOCK_CELLS = 1 << 20, 1 << 14
@@ -83,7 +81,7 @@ def features(docs: DataFrame, width: int) -> DataFrame:
 
 
 def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) with the share of their union that both whole shingle sets hold, and whether that links them."""
+    """The pairs (a, b) whose whole shingle sets share at least ``percent`` of their union."""
     texts = docs.select("doc", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,19 +90,16 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
             return shingle_set(word_hashes(words_of(text)), width)
 
         for batch in batches:
-            shares, linked = [], []
+            linked = []
             for one, other in zip(*(batch[c].cast(pa.binary()).to_pylist() for c in ("text_a", "text_b"))):
                 x, y = shingles(one or b""), shingles(other or b"")
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                union = len(x) + len(y) - common
-                shares.append(common / max(union, 1))
-                linked.append(100 * common >= percent * union)
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "share": pa.array(shares, pa.float64()),
-                                   "linked": pa.array(linked, pa.bool_())})
+                linked.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(linked, pa.bool_()))
 
     return (pairs.join(texts.withColumnsRenamed({"doc": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"doc": "b", "text": "text_b"}), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, share double, linked boolean"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
 
 
 def count_cells(docs: DataFrame, width: int) -> np.ndarray:
@@ -197,10 +192,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     the smallest doc_id that links lead to, and ``kept`` marks that document.
 
     Equal sets are one node from the start. Each bucket then links its members
-    to its smallest one: a star, not all pairs. Members that stay in different
-    components meet ``HUBS`` further members of their bucket, in passes that end
-    when one finds no link between different components. An exact join then finds
-    every link that is left between members of such buckets. A document without
+    to its smallest one: a star, not all pairs. Where members of a bucket stay in
+    different components, an exact join on rare shingles finds every link that is
+    left between members of such buckets. A document without
     words is linked with nothing. Rows with the same doc_id are one document;
     rows without doc_id come last, as one document without component_id.
     """
@@ -224,37 +218,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = saved(docs.join(shared.hint("merge"), "doc", "left_semi"), "near-texts")
     # Sets whose sizes differ more can't share enough of their union.
     fitting = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
-
     pairs = members.filter("node > hub").filter(fitting).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    met = saved(compared(pairs, docs, width, percent), "near-pairs")
-    found = saved(components(met.filter("linked").select("a", "b")), "near-components")
-    members = saved(members.join(met.select(F.col("a").alias("hub"), F.col("b").alias("node"), "share"), ["hub", "node"], "left")
-                    .select("bucket", "node", "size", F.when(F.col("node") == F.col("hub"), 1.0)
-                            .otherwise(F.col("share")).alias("share")), "shingle-buckets")
-    # One less the share is a metric: two sets can't be closer than their distances from the first hub differ.
-    near_enough = F.coalesce(F.abs(F.col("share") - F.col("hub_share")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    turn = 0
-    while True:
-        turn += 1
-        placed = (members.join(found, "node", "left")
-                  .select("bucket", "node", "size", "share", F.coalesce("component", "node").alias("component")))
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-        open_members = saved(placed.join(mixed, "bucket", "left_semi"), "open-buckets")
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node")
-        hubs = (open_members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= HUBS)
-                .select("bucket", F.col("node").alias("hub"), F.col("size").alias("hub_size"),
-                        F.col("share").alias("hub_share"), F.col("component").alias("hub_component")))
-        pairs = (open_members.join(hubs, "bucket").filter("component <> hub_component")
-                 .filter(fitting & near_enough)
-                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        links = saved(compared(pairs, docs, width, percent).filter("linked").select("a", "b"), "near-links")
-        if links.isEmpty():
-            break
-        found = saved(components(links.union(found.select("node", "component"))), "near-components")
-    undecided = saved(open_members.select("node", "component").distinct(), "undecided-sets")
+    found = saved(components(compared(pairs, docs, width, percent)), "near-components")
+
+    placed = members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    undecided = saved(placed.join(mixed, "bucket", "left_semi").select("node", "component").distinct(), "undecided-sets")
     if not undecided.isEmpty():
-        pairs = undecided_pairs(undecided, docs, width, percent)
-        links = saved(compared(pairs, docs, width, percent).filter("linked").select("a", "b"), "near-links")
+        links = saved(compared(undecided_pairs(undecided, docs, width, percent), docs, width, percent), "near-links")
         if not links.isEmpty():
             found = saved(components(links.union(found.select("node", "component"))), "near-components")
 
