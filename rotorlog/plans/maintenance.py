@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotorlog.operators import search
 from rotorlog.plans import loads
 from rotorlog.sources.commits import State, Write
 from rotorlog.sources.store import KeyedTable
@@ -60,6 +61,34 @@ def withdraw_files(table: KeyedTable, files: list[str]) -> bool:
     return bool(rows or rejects)
 
 
+def index_problems(index: LiveIndex, state: State) -> DataFrame:
+    """Documents on which the index and its table disagree: doc_id, problem, table_load_id and index_load_id.
+
+    The index lacks a 'missing' one, the table an 'orphan', and a 'stale' one differs in any column.
+    """
+    wanted = search.to_documents(index.table.visible(state=state), set(index.known_fields))
+    columns = [name for name in wanted.columns if name != "doc_id"]
+    sides = [docs.select("doc_id", F.struct(*columns).alias(side))
+             for docs, side in ((wanted, "wanted"), (index.documents(state), "found"))]
+    problem = (F.when(F.col("found").isNull(), "missing").when(F.col("wanted").isNull(), "orphan")
+               .when(~F.col("wanted").eqNullSafe(F.col("found")), "stale"))
+    return (sides[0].join(sides[1], "doc_id", "full").withColumn("problem", problem).filter("problem is not null")
+            .select("doc_id", "problem", F.col("wanted.load_id").alias("table_load_id"), F.col("found.load_id").alias("index_load_id")))
+
+
+def repair_index(index: LiveIndex) -> DataFrame:
+    """Mend an index that doesn't hold what its table does; returns the problems found.
+
+    Only writes of the table whose documents or postings are missing or wrong are indexed
+    again. One commit puts them in place, together with what the table doesn't hold any more,
+    so readers see the index before or after the repair. What is returned stays as it is.
+    """
+    state = index.table.log.latest()
+    damaged = index.damaged(state)
+    index.sync(again=damaged)
+    return index_problems(index, state)
+
+
 def ingest_batches(lines: dict[str, DataFrame], manifest: DataFrame, tables: list[KeyedTable], index: LiveIndex,
                    ids: list[int]) -> None:
     """Take in load batches of all feeds in the order given.

@@ -211,7 +211,7 @@ SEARCH_DOCUMENTS = _POSTINGS + """
 , wanted AS (
   SELECT DISTINCT request_id, field, term, mode FROM search_terms
 ), need AS (
-  SELECT request_id, count(*) FILTER (WHERE mode = 'all') AS n_all, count(*) FILTER (WHERE mode = 'any') AS n_any
+  SELECT request_id, count(*) FILTER (WHERE mode = 'all') AS n_all
   FROM wanted GROUP BY request_id
 ), hits AS (
   SELECT w.request_id, p.doc_id, max(p.load_id) AS load_id,
@@ -220,7 +220,7 @@ SEARCH_DOCUMENTS = _POSTINGS + """
   GROUP BY w.request_id, p.doc_id
 )
 SELECT h.request_id, h.doc_id, h.load_id FROM hits h JOIN need n USING (request_id)
-WHERE h.hit_all = n.n_all AND (n.n_any = 0 OR h.hit_any >= 1)
+WHERE CASE WHEN n.n_all > 0 THEN h.hit_all = n.n_all ELSE h.hit_any >= 1 END
 """
 
 SEARCH_THEN_FETCH_LDS = SEARCH_DOCUMENTS.replace(

@@ -42,7 +42,7 @@ def latest_first(version_order: list[str]) -> list[Column]:
     return [F.col("load_id").desc()] + [F.col(c).desc() for c in version_order]
 
 
-def latest_rows(df: DataFrame, version_order: list[str], key: str = "row_key") -> DataFrame:
+def latest_rows(df: DataFrame, version_order: list[str], key: str | list[str] = "row_key") -> DataFrame:
     """One row per key: the greatest load_id, then the greatest tuple of ``version_order``.
 
     A whole row is kept, never a mix of versions. Spark limits each key group

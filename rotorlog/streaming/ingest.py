@@ -36,6 +36,13 @@ def triggered(writer: DataStreamWriter, checkpoint_path: str, available_now: boo
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
+def follow_commits(table: KeyedTable, sync: Callable[[], None], checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that calls ``sync`` whenever the folder of ``table`` has new commits."""
+    SharedFiles(table.spark).make_folder(table.log.folder)
+    stream = table.spark.readStream.text(table.log.folder)
+    return triggered(stream.writeStream.foreachBatch(lambda batch, epoch: sync()), checkpoint_path, available_now)
+
+
 def start_ingest(spark: SparkSession, landing_dir: str, manifest: Callable[[], DataFrame], table: KeyedTable,
                  checkpoint_path: str, text: bool = False, max_files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:

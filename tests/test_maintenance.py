@@ -9,6 +9,7 @@ from rotorlog.operators import search
 from rotorlog.plans import loads, maintenance
 from rotorlog.schemas import DOCUMENT_MAPPING
 from rotorlog.sources.feeds import text_lines
+from rotorlog.streaming.alerts import ExceedanceAlerts, start_alert_stream
 from rotorlog.streaming.index import LiveIndex, start_index_stream
 from rotorlog.streaming.ingest import start_ingest
 
@@ -196,3 +197,64 @@ def test_commits_of_two_applications_both_count(spark, scratch):
     assert first.commit(slowly).number == 2
     assert {write.id for write in second.latest().of("event")} == {"w1", "w2"}
     assert first.commit(lambda state: state).number == 2
+
+
+def test_repair_mends_what_differs_and_nothing_else(spark, scratch):
+    table = loads.event_table(spark, scratch)
+    index = LiveIndex(table, KNOWN, INDEXED)
+    manifest = manifest_of(spark, {"a": 1, "b": 2, "c": 3, "d": 4})
+    for name, texts in (("a", [line(1), line(2)]), ("b", [line(2, "b"), line(3)]), ("c", [line(4)])):
+        loads.load_lines(lines_of(spark, {name: texts}), manifest, table, name)
+    index.sync()
+    table.log.commit(lambda state: state.with_batch("event", "b", None))
+    loads.load_lines(lines_of(spark, {"d": [line(5)]}), manifest, table, "d")
+    # Postings of load 3 that were never written, as after a fault of the file system.
+    state = table.log.latest()
+    broken = [write for write in state.of("documents") if write.holds == ("c",)][0]
+    spark.read.parquet(f"{scratch}/postings/write={broken.id}").limit(0).write.mode("overwrite").partitionBy("current").parquet(
+        f"{scratch}/postings/write={broken.id}")
+    assert index.damaged(state) == {broken.id}
+    found = maintenance.repair_index(index)
+    assert sorted((r.problem, r.table_load_id, r.index_load_id) for r in found.collect()) == [
+        ("missing", 4, None), ("orphan", None, 2), ("stale", 1, 2)]
+    assert_index_follows(table, index)
+    now = table.log.latest()
+    kept = {write.id for write in state.of("documents") if write.holds == ("a",)}
+    assert kept < {write.id for write in now.of("documents")} and broken.id not in {write.id for write in now.of("documents")}
+    assert maintenance.repair_index(index).count() == 0 and table.log.latest().number == now.number
+
+
+def exceedance(event, shown, name="E"):
+    fields = line(event, name).split("\t")
+    return "\t".join([*fields[:7], shown, *fields[8:]])
+
+
+def test_each_exceedance_is_alerted_once(spark, scratch):
+    table = loads.event_table(spark, scratch)
+    alerts = ExceedanceAlerts(table)
+    manifest = manifest_of(spark, {name: i for i, name in enumerate("abcd", 1)})
+    files = {"a": [exceedance(1, "1", "first"), exceedance(2, "0"), exceedance(3, " 1")],
+             "b": [exceedance(1, "0"), exceedance(2, "1", "late")],
+             "c": [exceedance(2, "1", "again"), exceedance(4, "1", "A"), exceedance(4, "0", "B")],
+             "d": [exceedance(4, "1", "C"), exceedance(1, "1", "again")]}
+    expected = {("1", 1, "first"), ("2", 2, "late"), ("4", 4, "C")}
+
+    def raised():
+        rows = [(r.event_id, r.load_id, r.event_name) for r in alerts.raised().collect()]
+        assert len(rows) == len(set(rows))
+        return set(rows)
+
+    # Two loads at once, then one after the other, with a stop after each.
+    for names in ("ab", "c", "d", "b"):
+        loads.load_lines(lines_of(spark, {name: files[name] for name in names}), manifest, table, f"loads-{names}")
+        start_alert_stream(alerts, f"{scratch}-alerts").awaitTermination()
+    assert raised() == expected
+    maintenance.compact(table)
+    alerts.sync()
+    assert raised() == expected
+    # All at once.
+    other = loads.event_table(spark, f"{scratch}/bulk")
+    loads.load_lines(lines_of(spark, files), manifest, other, "full")
+    alerts = ExceedanceAlerts(other)
+    alerts.sync()
+    assert raised() == expected
