@@ -182,12 +182,13 @@ def daily_event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def overwritten_event_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that arrived more than once: occurrences, distinct versions, loads and the winning load."""
-    rows = keying.good_of(keyed_lines(spark, folder))
-    per_version = (rows.groupBy("row_key", *schemas.EVENT_FIELDS, "load_id")
-                   .agg(F.count(F.lit(1)).alias("n")))
+    # Fields hold no tab, so the digest tells versions apart; the texts, which can be long, aren't shuffled.
+    version = F.sha2(F.concat_ws("\t", *schemas.EVENT_FIELDS), 256).alias("version")
+    rows = keying.good_of(keyed_lines(spark, folder)).select("row_key", "load_id", version)
+    per_version = rows.groupBy("row_key", "version", "load_id").agg(F.count(F.lit(1)).alias("n"))
     agg = per_version.groupBy("row_key").agg(
         F.sum("n").alias("rows"),
-        F.countDistinct(*schemas.EVENT_FIELDS).alias("versions"),
+        F.countDistinct("version").alias("versions"),
         F.countDistinct("load_id").alias("loads"),
         F.max("load_id").alias("winning_load_id"),
     )

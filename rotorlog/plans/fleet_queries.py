@@ -127,9 +127,12 @@ def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _good_series_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Series lines that were loaded, with ``op_ms``; the quarantine tells the others, so no payload is decoded again."""
     wh = Warehouse.of(spark, folder)
     lines = feeds.with_manifest(wh.input("series_lines"), feeds.manifest_for(wh.input("feed_files"), "series"))
-    return keying.good_of(keying.key_series_lines(lines))
+    parsed = feeds.parse_lines(lines, schemas.SERIES_FIELDS).filter(~F.col("is_header"))
+    rejected = wh.series_rejects().select("source_file", "line_no")
+    return parsed.join(rejected, ["source_file", "line_no"], "left_anti").withColumn("op_ms", keys.iso_millis("op_time"))
 
 
 def ingest_lag_by_fleet(spark: SparkSession, folder: str) -> DataFrame:
