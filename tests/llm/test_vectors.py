@@ -1,5 +1,7 @@
 """Nearest neighbours against brute force, and the corpus pipeline on odd rows. All data is made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -29,6 +31,23 @@ def test_recall_against_brute_force(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_memory_of_a_search_does_not_grow_with_its_queries():
+    rng = np.random.default_rng(3)
+    block, pivots = rng.normal(size=(4096, 8)), rng.normal(size=(64, 9))
+    longest = float((block ** 2).sum(axis=1).max())
+
+    def peak(queries: int) -> int:
+        tracemalloc.start()
+        try:
+            for near in neighbours._search(block[:queries], block, pivots, longest):
+                assert len(near) < len(block)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(4096) < 1.5 * peak(256)
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     docs = spark.createDataFrame(made_up_docs(), SCHEMA).select(corpus_pipeline.COLUMNS)
     for table in (docs, docs.limit(0)):
