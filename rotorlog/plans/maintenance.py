@@ -43,18 +43,21 @@ def withdraw_files(table: KeyedTable, files: list[str]) -> bool:
     stored and are passed over until the next compaction. Loading the files again brings
     them back. ``files`` are names from the manifest, which every reader gets with the commit.
     """
-    def holding(rows) -> set[str]:
-        return {row.write for row in rows.filter(F.col("source_file").isin(*files)).select("write").distinct().collect()}
+    def holding(rows: DataFrame) -> dict[str, set[str]]:
+        found = {}
+        for row in rows.filter(F.col("source_file").isin(*files)).select("write", "source_file").distinct().collect():
+            found.setdefault(row.write, set()).add(row.source_file)
+        return found
 
     state = table.log.latest()
-    rows = holding(table.versions(state.of(table.name))) if files else set()
-    rejects = holding(table.stored_rejects(state)) if files else set()
-    documents = {write.id for write in state.of(LiveIndex.name) if write.source in rows}
+    rows = holding(table.versions(state.of(table.name))) if files else {}
+    rejects = holding(table.stored_rejects(state)) if files else {}
+    documents = {write.id: rows[write.source] for write in state.of(LiveIndex.name) if write.source in rows}
 
     def change(now: State) -> State:
         for name, writes in ((table.name, rows), (table.rejects_name, rejects), (LiveIndex.name, documents)):
             if writes:
-                now = now.without_files(name, files, writes)
+                now = now.without_files(name, writes)
         return now
 
     table.log.commit(change)
@@ -95,19 +98,22 @@ def ingest_batches(lines: dict[str, DataFrame], manifest: DataFrame, tables: lis
 
     ``tables`` share a folder, and so does ``index``, which is one of an event table. One
     commit per batch switches all of them, so a batch that stopped part way left no
-    trace and can be run again, and so can a finished one. The next batches are written while
-    one waits for its turn.
+    trace and can be run again, and so can a finished one. Batches are written in a few
+    runs, whatever their number.
     """
-    def stage(load_id: int) -> tuple[list[loads.StagedLoad], list[Write]]:
-        staged = [loads.stage_load(lines[table.name], manifest, table, load_id) for table in tables]
-        return staged, [index.stage(Write(load.rows, (load.report.batch,))) for load in staged if load.table.name == index.table.name]
+    def stage(part: list[int]) -> tuple[list[tuple[loads.StagedLoad, ...]], list[Write]]:
+        staged = [loads.stage_loads(lines[table.name], manifest, table, part) for table in tables]
+        events = next(of_table[0] for of_table in staged if of_table[0].table.name == index.table.name)
+        return list(zip(*staged)), [index.stage(Write(events.rows, events.beside))]
 
-    def switch(state: State, staged: list[loads.StagedLoad], documents: list[Write]) -> State:
+    def switch(state: State, staged: tuple[loads.StagedLoad, ...], documents: list[Write]) -> State:
         for load in staged:
             state = load.put_into(state)
         return index.put_into(state, documents, state.of(index.table.name))
 
     index.sync()
-    with ThreadPoolExecutor(loads.LOADS_AT_ONCE) as pool:
-        for staged, documents in pool.map(stage, ids):
-            index.table.log.commit(lambda state: switch(state, staged, documents))
+    log = index.table.log
+    with ThreadPoolExecutor(loads.WRITES_AT_ONCE) as pool:
+        for batches, documents in pool.map(stage, loads.parts_of(ids)):
+            for staged in batches:
+                log.commit(lambda state: switch(state, staged, documents))

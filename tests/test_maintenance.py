@@ -66,6 +66,26 @@ def test_bulk_loads_report_each_load_and_fail_on_unlisted_files(spark, scratch):
     assert report.total.loaded == 2
 
 
+def test_many_loads_share_few_writes_but_count_one_after_the_other(spark, scratch):
+    table = loads.event_table(spark, scratch)
+    files = {f"f{i}": [line(0, f"of {i}"), line(i)] + ["broken"] * (i % 2) for i in range(1, 25)}
+    lines, manifest = lines_of(spark, files), manifest_of(spark, {f"f{i}": i for i in range(1, 25)})
+    for i, report in enumerate(loads.apply_loads(lines, manifest, table, list(range(1, 25))), 1):
+        assert report.loads == {i: loads.LineCounts(2 + i % 2, 0, i % 2)}
+        if i in (3, 8):
+            assert table.log.latest().number == i
+            assert shown(table) == {"0": (i, f"of {i}")} | {str(n): (n, "E") for n in range(1, i + 1)}
+            assert table.rejects().count() == (i + 1) // 2
+        if i == 8:
+            assert len(table.log.latest().of("event")) <= loads.WRITES_AT_ONCE
+        if i == 9:
+            # What doesn't count yet is neither compacted nor withdrawn.
+            assert maintenance.compact(table) and maintenance.withdraw_files(table, ["f2", "f10", "f24"])
+            loads.apply_load(lines_of(spark, {"f5": [line(5, "better")]}), manifest, table, 5)
+    assert shown(table) == {"0": (24, "of 24"), "5": (5, "better")} | {str(n): (n, "E") for n in range(1, 25) if n not in (2, 5)}
+    assert table.rejects().count() == 11
+
+
 def test_compaction_keeps_what_readers_see(spark, scratch):
     table = loads.event_table(spark, scratch)
     index = LiveIndex(table, KNOWN, INDEXED)
@@ -197,6 +217,11 @@ def test_commits_of_two_applications_both_count(spark, scratch):
     assert first.commit(slowly).number == 2
     assert {write.id for write in second.latest().of("event")} == {"w1", "w2"}
     assert first.commit(lambda state: state).number == 2
+    # Each goes on from its own last commit, but sees what the other did since.
+    assert second.commit(lambda now: now.with_batch("event", "theirs", "w3")).number == 3
+    assert first.commit(lambda now: now.with_batch("event", "ours", "w4")).number == 4
+    assert second.commit(lambda now: now).number == 4
+    assert {write.id for write in first.latest().of("event")} == {"w3", "w4"}
 
 
 def test_repair_mends_what_differs_and_nothing_else(spark, scratch):
