@@ -13,6 +13,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,21 +96,16 @@ UNPACKED_TYPE = T.StructType([
 ])
 
 
-def _unpack_batch(offset_bytes, valid_bytes, value_bytes, is_float):
-    offsets_out, valid_out, values_out = [], [], []
-    for ob, vb, xb, fl in zip(offset_bytes, valid_bytes, value_bytes, is_float):
-        if ob is None or vb is None or xb is None:
-            offsets_out.append(None)
-            valid_out.append(None)
-            values_out.append(None)
-            continue
-        n_off = len(ob) // 4
-        n_val = len(xb) // 4
-        offsets_out.append(np.frombuffer(ob, dtype="<i4", count=n_off).astype(np.int32))
-        valid_out.append(np.frombuffer(vb, dtype=np.uint8) != 0)
-        kind = "<f4" if fl else "<i4"
-        values_out.append(np.frombuffer(xb, dtype=kind, count=n_val).astype(np.float64))
-    return offsets_out, valid_out, values_out
+def _items(column: pa.Array, missing: np.ndarray, stored: str, size: int, item: type, floats: np.ndarray | None = None) -> pa.Array:
+    """One list of whole items per row, written straight into the memory of the result."""
+    counts = np.where(missing, 0, pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False) // size)
+    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    flat = np.empty(ends[-1], item)
+    for row in np.flatnonzero(counts):
+        kind = "<f4" if floats is not None and floats[row] else stored
+        found = np.frombuffer(column[int(row)].as_buffer(), kind, counts[row])
+        flat[ends[row]:ends[row + 1]] = found != 0 if item is np.bool_ else found
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=pa.array(missing))
 
 
 @F.arrow_udf(UNPACKED_TYPE)
@@ -122,11 +118,13 @@ def unpack_chunk(offset_bytes: pa.Array, valid_bytes: pa.Array, value_bytes: pa.
     otherwise, both widened exactly to double. Trailing bytes too few for a
     whole 4-byte item are ignored.
     """
-    offs, valid, vals = _unpack_batch(offset_bytes.to_pylist(), valid_bytes.to_pylist(),
-                                      value_bytes.to_pylist(), is_float.to_pylist())
+    missing = np.zeros(len(offset_bytes), bool)
+    for column in (offset_bytes, valid_bytes, value_bytes):
+        missing |= column.is_null().to_numpy(zero_copy_only=False)
+    floats = pc.fill_null(is_float, False).to_numpy(zero_copy_only=False)
     return pa.StructArray.from_arrays(
-        [pa.array(offs, pa.list_(pa.int32())),
-         pa.array(valid, pa.list_(pa.bool_())),
-         pa.array(vals, pa.list_(pa.float64()))],
+        [_items(offset_bytes, missing, "<i4", 4, np.int32),
+         _items(valid_bytes, missing, "u1", 1, np.bool_),
+         _items(value_bytes, missing, "<i4", 4, np.float64, floats)],
         names=["offsets", "valid", "values"],
     )

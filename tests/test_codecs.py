@@ -1,8 +1,10 @@
 """Series payload decoding against golden Base64 / zlib payloads."""
 
 import base64
+import tracemalloc
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rotorlog.functions import codecs
@@ -66,3 +68,18 @@ def test_unpack(spark):
     assert (got[0].u.offsets, got[0].u.valid, got[0].u.values) == ([1000, 2000, 3000], [True, False, True], [1.5, 2.5, -0.25])
     assert (got[1].u.offsets, got[1].u.valid, got[1].u.values) == ([-5, 1500], [True, True], [7.0, -8.0])
     assert (got[2].u.offsets, got[2].u.valid, got[2].u.values) == ([], [], [])
+
+
+def test_unpacking_needs_little_memory_beside_its_result():
+    # Made-up chunks of 500 samples.
+    rows, samples = 4000, 500
+    packed = [pa.array([bytes(size * samples)] * rows, pa.binary()) for size in (4, 1, 4)]
+    floats = pa.array([True, None] * (rows // 2), pa.bool_())
+    tracemalloc.start()
+    try:
+        found = codecs.unpack_chunk.func(*packed, floats)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.field("values").flatten().null_count == 0 and len(found.field("valid").flatten()) == rows * samples
+    assert peak < 1.5 * 13 * rows * samples
