@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rotorlog.operators import search
 from rotorlog.plans import loads, maintenance
 from rotorlog.schemas import DOCUMENT_MAPPING
+from rotorlog.sources.commits import SharedFiles
 from rotorlog.sources.feeds import text_lines
 from rotorlog.streaming.alerts import ExceedanceAlerts, start_alert_stream
 from rotorlog.streaming.index import LiveIndex, start_index_stream
@@ -224,6 +225,16 @@ def test_commits_of_two_applications_both_count(spark, scratch):
     assert {write.id for write in first.latest().of("event")} == {"w3", "w4"}
 
 
+def test_commits_on_a_local_disk_are_plain_files(spark, tmp_path):
+    log = loads.event_table(spark, str(tmp_path / "tables")).log
+    for number in range(3):
+        log.commit(lambda state: state.with_batch("event", f"b{number}", f"w{number}"))
+    # No drafts or checksum files, which Hadoop starts processes for, one commit after the other.
+    assert sorted(path.name for path in (tmp_path / "tables/commits").iterdir()) == [f"{n:012}.json" for n in (1, 2, 3)]
+    assert not SharedFiles(spark).create(f"{log.folder}/{3:012}.json", "{}")
+    assert len(log.latest().of("event")) == 3
+
+
 def test_repair_mends_what_differs_and_nothing_else(spark, scratch):
     table = loads.event_table(spark, scratch)
     index = LiveIndex(table, KNOWN, INDEXED)
