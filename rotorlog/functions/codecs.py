@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +64,7 @@ def _inflate_one(data: bytes | None) -> tuple[bytes | None, bool, bool]:
     return out, not stream.eof, False
 
 
-@F.arrow_udf(INFLATED_TYPE)
-def inflate(payload: pa.Array) -> pa.Array:
+def _inflate(payload: pa.Array) -> pa.Array:
     """Inflate one zlib stream per row.
 
     Returns every byte the stream yields up to its end or until the input runs
@@ -80,6 +80,30 @@ def inflate(payload: pa.Array) -> pa.Array:
     )
 
 
+inflate = F.arrow_udf(_inflate, INFLATED_TYPE)
+
+
+def _pieces(columns: Sequence[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    """Consecutive rows of a batch whose payloads take about ``size`` bytes together."""
+    lengths = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                  for c in columns if pa.types.is_binary(c.type))
+    cuts = (np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1).tolist()
+    for start, end in zip([0, *cuts], [*cuts, len(lengths)]):
+        yield [c.slice(start, end - start) for c in columns]
+
+
+#: Bytes of compressed and of inflated payloads that are worked on at once.
+DEFLATED_PIECE, INFLATED_PIECE = 1 << 18, 1 << 21
+
+
+@F.arrow_udf(T.StructType([T.StructField(name, INFLATED_TYPE) for name in ("valid", "offset", "value")]))
+def inflate_chunk(payloads: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """The three payloads of a chunk, each as :func:`inflate` gives it, with few rows in memory at a time."""
+    for batch in payloads:
+        for piece in _pieces(batch, DEFLATED_PIECE):
+            yield pa.StructArray.from_arrays([_inflate(payload) for payload in piece], names=["valid", "offset", "value"])
+
+
 def first_le_int32(data: Column) -> Column:
     """Little-endian signed int32 of the first four bytes; 0 when there are none."""
     h = F.hex(F.substring(data, 1, 4))
@@ -108,9 +132,8 @@ def _items(column: pa.Array, missing: np.ndarray, stored: str, size: int, item:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=pa.array(missing))
 
 
-@F.arrow_udf(UNPACKED_TYPE)
-def unpack_chunk(offset_bytes: pa.Array, valid_bytes: pa.Array, value_bytes: pa.Array,
-                 is_float: pa.Array) -> pa.Array:
+def _unpack(offset_bytes: pa.Array, valid_bytes: pa.Array, value_bytes: pa.Array,
+            is_float: pa.Array) -> pa.Array:
     """Turn packed chunk bytes into parallel arrays.
 
     Offsets are little-endian int32; validity is one byte per sample, non-zero
@@ -128,3 +151,14 @@ def unpack_chunk(offset_bytes: pa.Array, valid_bytes: pa.Array, value_bytes: pa.
          _items(value_bytes, missing, "<i4", 4, np.float64, floats)],
         names=["offsets", "valid", "values"],
     )
+
+
+unpack_chunk = F.arrow_udf(_unpack, UNPACKED_TYPE)
+
+
+@F.arrow_udf(UNPACKED_TYPE)
+def unpack_chunks(packed: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """:func:`unpack_chunk` with few rows in memory at a time."""
+    for batch in packed:
+        for piece in _pieces(batch, INFLATED_PIECE):
+            yield _unpack(*piece)

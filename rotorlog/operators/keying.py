@@ -72,24 +72,22 @@ def decode_payloads(parsed: DataFrame) -> DataFrame:
     stream, else 'short_offsets' when the offsets hold 1 to 3 bytes. On an
     error the byte columns and ``first_offset`` are null.
     """
-    out = parsed.withColumns({
-        f"_{dst}": codecs.inflate(codecs.lenient_base64(F.col(src)))
-        for src, dst in (("valid_z64", "valid"), ("offset_z64", "offset"), ("value_z64", "value"))
-    })
-    bad = F.col("_valid.bad") | F.col("_offset.bad") | F.col("_value.bad")
-    off_len = F.length(F.col("_offset.bytes"))
+    payloads = [codecs.lenient_base64(F.col(name)) for name in ("valid_z64", "offset_z64", "value_z64")]
+    out = parsed.withColumn("_of", codecs.inflate_chunk(*payloads))
+    bad = F.col("_of.valid.bad") | F.col("_of.offset.bad") | F.col("_of.value.bad")
+    off_len = F.length(F.col("_of.offset.bytes"))
     payload_error = (F.when(bad, F.lit("bad_payload"))
                      .when((off_len >= 1) & (off_len <= 3), F.lit("short_offsets")))
     out = out.withColumn("payload_error", payload_error)
     ok = F.col("payload_error").isNull()
     out = out.withColumns({
-        "valid_bytes": F.when(ok, F.col("_valid.bytes")),
-        "offset_bytes": F.when(ok, F.col("_offset.bytes")),
-        "value_bytes": F.when(ok, F.col("_value.bytes")),
-        "truncated": F.col("_valid.truncated") | F.col("_offset.truncated") | F.col("_value.truncated"),
+        "valid_bytes": F.when(ok, F.col("_of.valid.bytes")),
+        "offset_bytes": F.when(ok, F.col("_of.offset.bytes")),
+        "value_bytes": F.when(ok, F.col("_of.value.bytes")),
+        "truncated": F.col("_of.valid.truncated") | F.col("_of.offset.truncated") | F.col("_of.value.truncated"),
     })
     out = out.withColumn("first_offset", F.when(ok, codecs.first_le_int32(F.col("offset_bytes"))))
-    return out.drop("_valid", "_offset", "_value")
+    return out.drop("_of")
 
 
 def classify_series_lines(lines_with_manifest: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:

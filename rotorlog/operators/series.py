@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotorlog.functions.codecs import unpack_chunk
+from rotorlog.functions.codecs import unpack_chunks
 
 SERIES_KEY = ["fleet_id", "sn", "op_ms", "series_id", "param_id"]
 
@@ -21,7 +21,9 @@ FLOAT_PARAM_ID = "1"
 def unpack(chunks: DataFrame, float_param_id: str = FLOAT_PARAM_ID) -> DataFrame:
     """Add ``offsets``, ``valid`` and ``values`` arrays decoded from the chunk bytes."""
     is_float = F.coalesce(F.col("param_id") == F.lit(float_param_id), F.lit(False))
-    arrays = unpack_chunk(F.col("offset_bytes"), F.col("valid_bytes"), F.col("value_bytes"), is_float)
+    # Otherwise Spark unpacks chunks anew for each filter on their arrays.
+    once = unpack_chunks.asNondeterministic()
+    arrays = once(F.col("offset_bytes"), F.col("valid_bytes"), F.col("value_bytes"), is_float)
     return (chunks.withColumn("_a", arrays)
             .withColumn("offsets", F.col("_a.offsets"))
             .withColumn("valid", F.col("_a.valid"))

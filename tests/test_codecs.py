@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rotorlog.functions import codecs
+from rotorlog.operators import keying, series
 
 # Base64 payload, expected inflated hex (None for a corrupt stream), truncated.
 GOLDEN_PAYLOADS = {
@@ -83,3 +84,28 @@ def test_unpacking_needs_little_memory_beside_its_result():
         tracemalloc.stop()
     assert found.field("values").flatten().null_count == 0 and len(found.field("valid").flatten()) == rows * samples
     assert peak < 1.5 * 13 * rows * samples
+
+
+def test_large_batches_are_worked_on_in_pieces():
+    # Made-up chunks of 1000 samples, and an empty and a missing one.
+    rows, samples = 3000, 1000
+    packed = [pa.array([b"", None] + [bytes([row % 2]) * (size * samples) for row in range(rows)], pa.binary()) for size in (4, 1, 4)]
+    floats = pa.array([False] * (rows + 2), pa.bool_())
+    pieces = list(codecs.unpack_chunks.func(iter([(*packed, floats)])))
+    assert pa.concat_arrays(pieces).equals(codecs.unpack_chunk.func(*packed, floats))
+    assert max(piece.field("values").flatten().nbytes for piece in pieces) < 2 * codecs.INFLATED_PIECE
+
+    deflated = [pa.array([None if row is None else zlib.compress(row, 0) for row in column.to_pylist()], pa.binary()) for column in packed]
+    pieces = list(codecs.inflate_chunk.func(iter([tuple(deflated)])))
+    assert len(pieces) > 50
+    for name, column in zip(("valid", "offset", "value"), packed):
+        assert pa.concat_arrays([piece.field(name).field("bytes") for piece in pieces]).equals(column)
+    assert [len(piece) for piece in codecs.unpack_chunks.func(iter([tuple(c.slice(0, 0) for c in (*packed, floats))]))] == [0]
+
+
+def test_payloads_are_decoded_once(spark):
+    lines = spark.createDataFrame([], "valid_z64 string, offset_z64 string, value_z64 string")
+    decoded = keying.decode_payloads(lines).filter("payload_error IS NULL").select("*", F.lit("1").alias("param_id"))
+    unpacked = series.unpack(decoded.select("valid_bytes", "offset_bytes", "value_bytes", "param_id"))
+    plan = unpacked.filter(series.equal_lengths()).select("offsets", "values")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unpack_chunks(") == 1
