@@ -60,6 +60,8 @@ def start_ingest(spark: SparkSession, landing_dir: str, manifest: Callable[[], D
     stream = text_lines(reader, landing_dir) if text else reader.schema(LINES_SCHEMA).parquet(landing_dir)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        loads.load_lines(batch, manifest(), table, f"stream-{stream_id(spark, checkpoint_path)}-{epoch_id}")
+        # A few large files would keep only a few cores busy with parsing.
+        spread = batch.repartition(spark.sparkContext.defaultParallelism)
+        loads.load_lines(spread, manifest(), table, f"stream-{stream_id(spark, checkpoint_path)}-{epoch_id}")
 
     return triggered(stream.writeStream.foreachBatch(write_batch), checkpoint_path, available_now)

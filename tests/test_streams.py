@@ -41,3 +41,19 @@ def test_files_listed_while_a_stream_waits(spark, scratch):
     with pytest.raises(Exception, match="doesn't list b"):
         _run(spark, scratch, "in", _manifest(spark, "a"), "point")
     assert _run(spark, scratch, "in", _manifest(spark, "a", "b"), "point") == 40
+
+
+def test_one_large_file_keeps_all_cores_busy(spark, scratch, monkeypatch):
+    spread = []
+    load = loads.load_lines
+
+    def counted(lines, *rest):
+        spread.append(lines.rdd.getNumPartitions())
+        return load(lines, *rest)
+
+    monkeypatch.setattr(loads, "load_lines", counted)
+    rows = [("a", i + 1, _line("tail_num_000001", i)) for i in range(100)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    lines.coalesce(1).write.parquet(f"{scratch}/in")
+    assert _run(spark, scratch, "in", _manifest(spark, "a"), "point") == 100
+    assert spread == [spark.sparkContext.defaultParallelism]
