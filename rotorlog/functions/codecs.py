@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,11 @@ _TWO_31 = 2147483648
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def lenient_base64(text: Column) -> Column:
     """Decode Base64 the forgiving way a stream decoder does.
 
@@ -35,13 +40,15 @@ def lenient_base64(text: Column) -> Column:
     alphabet, ``=`` included, is skipped; a final partial group yields only its
     whole bytes. Empty text gives empty bytes.
     """
-    clean = F.regexp_replace(F.translate(text, "-_", "+/"), "[^A-Za-z0-9+/]", "")
-    rem = F.length(clean) % 4
-    padded = (F.when(rem == 1, F.substring(clean, F.lit(1), F.length(clean) - 1))
-              .when(rem == 2, F.concat(clean, F.lit("==")))
-              .when(rem == 3, F.concat(clean, F.lit("=")))
-              .otherwise(clean))
-    return F.unbase64(padded)
+    plain = text
+    for found, meant in (("-", "+"), ("_", "/"), ("=", "")):
+        plain = F.replace(plain, F.lit(found), F.lit(meant))
+    # Matching whole runs of the alphabet is several times faster than looking for characters outside it.
+    clean = _computed_once(plain, lambda t: F.when(t.rlike(r"\A[A-Za-z0-9+/]*+\z"), t).otherwise(
+        F.regexp_replace(t, "([A-Za-z0-9+/]*+)[^A-Za-z0-9+/]*+", "$1")))
+    # The decoder takes text without padding, but not a single character after the last group.
+    return _computed_once(clean, lambda t: F.unbase64(
+        F.when(F.length(t) % 4 == 1, F.substring(t, F.lit(1), F.length(t) - 1)).otherwise(t)))
 
 
 INFLATED_TYPE = T.StructType([

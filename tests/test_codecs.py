@@ -1,6 +1,7 @@
 """Series payload decoding against golden Base64 / zlib payloads."""
 
 import base64
+import time
 import tracemalloc
 import zlib
 
@@ -53,6 +54,22 @@ def test_lenient_base64_matches_python(spark):
     assert got[5] == whole
 
 
+def test_base64_of_many_payloads_decodes_quickly(spark):
+    # Made-up payloads: 48 million characters, half of them with line breaks.
+    text = base64.b64encode(bytes(range(256)) * 9).decode()
+    texts = F.when(F.col("id") % 2 == 0, F.lit(text)).otherwise(F.lit("\r\n".join([text[:1000], text[1000:]])))
+    # The number keeps each text its own, so that none is decoded ahead of time.
+    payloads = spark.range(0, 16000, 1, 8).select(F.concat(texts, F.lpad(F.col("id").cast("string"), 8, "0")).alias("t"))
+    decode = lambda rows, column: rows.select(F.sum(F.length(column))).first()[0]
+    seconds = []
+    for column in (F.unbase64(F.regexp_replace("t", "=", "")), codecs.lenient_base64(F.col("t"))):
+        decode(payloads, column)
+        start = time.perf_counter()
+        assert decode(payloads, column) == 16000 * (256 * 9 + 6)
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 6 * seconds[0] + 1
+
+
 def test_first_offset(spark):
     df = spark.createDataFrame([(bytes.fromhex("e8030000d0070000"),), (bytes.fromhex("fbffffff"),), (b"",)], "b binary")
     got = [r.o for r in df.select(codecs.first_le_int32(F.col("b")).alias("o")).collect()]
