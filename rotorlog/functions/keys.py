@@ -14,6 +14,8 @@ stays in whole-stage code generation where Spark allows it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _fold(units: Column, number: Callable[[Column], Column]) -> Column:
+    """The signed hash of an array of units; the sign is set at the fold's end, so that it runs once."""
+    return F.aggregate(units, F.lit(0).cast("long"), lambda h, unit: (h * 31 + number(unit)) % _TWO_32,
+                       lambda h: F.when(h >= _TWO_31, h - _TWO_32).otherwise(h))
+
+
 def _hash_fold(hexed: Column, n_units: Column) -> Column:
     units = F.transform(
         F.sequence(F.lit(0), (n_units - 1).cast("int")),
         lambda i: F.conv(F.substring(hexed, i * 4 + 1, F.lit(4)), 16, 10).cast("long"),
     )
-    folded = F.aggregate(units, F.lit(0).cast("long"), lambda h, u: (h * 31 + u) % _TWO_32)
-    return F.when(n_units == 0, F.lit(0).cast("long")).otherwise(folded)
+    return F.when(n_units == 0, F.lit(0).cast("long")).otherwise(_fold(units, lambda unit: unit))
 
 
 def utf16_hex(s: Column | str) -> Column:
@@ -54,8 +61,7 @@ def java_hash_of_utf16_hex(hexed: Column | str) -> Column:
     because its generated code grows too large to be compiled well.
     """
     hexed = _col(hexed)
-    folded = _hash_fold(hexed, (F.length(hexed) / 4).cast("int"))
-    return F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded)
+    return _hash_fold(hexed, (F.length(hexed) / 4).cast("int"))
 
 
 def with_java_hash(df: DataFrame, source: Column | str, name: str) -> DataFrame:
@@ -64,8 +70,10 @@ def with_java_hash(df: DataFrame, source: Column | str, name: str) -> DataFrame:
     Characters outside the basic plane count as two units, as in Java. The
     fold runs in a long modulo 2^32, so it never overflows under ANSI mode.
     """
-    tmp = f"_{name}_utf16"
-    return df.withColumn(tmp, utf16_hex(source)).withColumn(name, java_hash_of_utf16_hex(tmp)).drop(tmp)
+    text, hexed = f"_{name}_text", f"_{name}_utf16"
+    # In plain ASCII text each character is one unit, which is read directly.
+    found = F.when(F.octet_length(text) == F.length(text), _fold(F.split(text, ""), F.ascii)).otherwise(java_hash_of_utf16_hex(hexed))
+    return df.withColumns({text: _col(source), hexed: utf16_hex(source)}).withColumn(name, found).drop(text, hexed)
 
 
 def salt_of(hash_col: Column, num_salts: int = NUM_SALTS) -> Column:

@@ -27,11 +27,18 @@ def test_java_hash_and_salt(spark):
         want[""] = (0, 0)
         assert {r.s: (r.h, r.salt) for r in got.collect()} == want
     assert keys.with_java_hash(df, "s", "h").count() == len(GOLDEN_HASHES) + 2
+    assert {r.s: r.h for r in keys.with_java_hash(df, "s", "h").collect()} == {s: h for s, (h, _) in want.items()}
     for s, h, salt in GOLDEN_HASHES:
         assert keys.java_string_hash_py(s) == h
         assert keys.salt_py(s) == salt
 
 
+def test_the_hash_runs_once_for_each_text(spark):
+    df = spark.createDataFrame([], "hx string")
+    plan = df.select(keys.java_hash_of_utf16_hex("hx").alias("h"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1
+
+
 def _line(sn, op_time, event_id, event_time, extra=""):
     fields = [f"{sn}_20150604", sn, op_time, event_id, "APU_START", event_time, "5", "0", "false", "true",
               "TREND", "fn_1", "7", "k=v"]
