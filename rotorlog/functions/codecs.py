@@ -41,14 +41,14 @@ def lenient_base64(text: Column) -> Column:
     whole bytes. Empty text gives empty bytes.
     """
     plain = text
-    for found, meant in (("-", "+"), ("_", "/"), ("=", "")):
+    for found, meant in (("-", "+"), ("_", "/")):
         plain = F.replace(plain, F.lit(found), F.lit(meant))
-    # Matching whole runs of the alphabet is several times faster than looking for characters outside it.
-    clean = _computed_once(plain, lambda t: F.when(t.rlike(r"\A[A-Za-z0-9+/]*+\z"), t).otherwise(
-        F.regexp_replace(t, "([A-Za-z0-9+/]*+)[^A-Za-z0-9+/]*+", "$1")))
+    clean = F.regexp_replace(plain, "([A-Za-z0-9+/]*+)[^A-Za-z0-9+/]*+", "$1")
     # The decoder takes text without padding, but not a single character after the last group.
-    return _computed_once(clean, lambda t: F.unbase64(
+    lenient = _computed_once(clean, lambda t: F.unbase64(
         F.when(F.length(t) % 4 == 1, F.substring(t, F.lit(1), F.length(t) - 1)).otherwise(t)))
+    # Well-formed text, which is nearly all, is decoded by the strict decoder many times faster than it can be cleaned.
+    return F.coalesce(F.try_to_binary(text, F.lit("base64")), lenient)
 
 
 INFLATED_TYPE = T.StructType([

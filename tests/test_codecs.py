@@ -70,6 +70,21 @@ def test_base64_of_many_payloads_decodes_quickly(spark):
     assert seconds[1] < 6 * seconds[0] + 1
 
 
+def test_well_formed_base64_is_decoded_without_cleaning_it(spark):
+    # Made-up payloads: 200 million characters without any that must be skipped.
+    text = base64.b64encode(bytes(range(256)) * 9).decode()
+    payloads = spark.range(0, 64000, 1, 8).select(F.concat(F.lit(text), F.lpad(F.col("id").cast("string"), 8, "0")).alias("t"))
+    least = []
+    for column in (F.unbase64("t"), codecs.lenient_base64(F.col("t"))):
+        seconds = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert payloads.select(F.sum(F.length(column))).first()[0] == 64000 * (256 * 9 + 6)
+            seconds.append(time.perf_counter() - start)
+        least.append(min(seconds))
+    assert least[1] < 4 * least[0]
+
+
 def test_first_offset(spark):
     df = spark.createDataFrame([(bytes.fromhex("e8030000d0070000"),), (bytes.fromhex("fbffffff"),), (b"",)], "b binary")
     got = [r.o for r in df.select(codecs.first_le_int32(F.col("b")).alias("o")).collect()]
